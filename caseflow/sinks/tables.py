@@ -45,7 +45,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str, fmt: str =
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Stage as quoted delimited text that survives separators, quotes, line breaks and NULLs."""
+    """Stage as quoted delimited text that survives separators, quotes, line breaks, NULLs
+    and surrounding white space (which Spark's CSV writer would otherwise trim)."""
     (
         df.select([F.col(c).cast("string") for c in df.columns])
         .write.mode("overwrite")
@@ -56,5 +57,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("quoteAll", "true")
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

@@ -18,6 +18,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
         .option("multiLine", "true")
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
