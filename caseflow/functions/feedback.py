@@ -50,31 +50,22 @@ def yes_no_label(answer: Column) -> Column:
     return F.when(answer == F.lit("N"), F.lit(NEGATIVE)).when(answer == F.lit("Y"), F.lit(POSITIVE))
 
 
-def scale_bounds_by_question(questions: DataFrame) -> dict:
+def checked_scale_bounds(questions: DataFrame) -> dict:
     """Bounds of the scale questions Q1, Q2, Q3 and Q5 as plain values, keyed by question id.
 
-    The question dimension is a handful of rows; at most four rows (one per id, after
-    ``assert_unique_questions``) are fetched and become literals in the label
-    expressions, so labelling needs no join at all.
+    Fails when any question id appears twice, since it would multiply every labelled
+    row.  One small job answers both: per question id, its row count and bounds; only
+    duplicated ids and the four scale ids come back (at most five rows), and the
+    bounds become literals in the label expressions, so labelling needs no join.
     """
-    rows = (
-        question_bounds(questions.where(F.col("question_id").isin(*SCALE_QUESTIONS)))
-        .limit(2 * len(SCALE_QUESTIONS))
-        .collect()
-    )
-    out = {}
+    per_id = question_bounds(questions).groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in BOUND_COLUMNS])
+    rows = (per_id.where((F.col("_n") > 1) | F.col("question_id").isin(*SCALE_QUESTIONS))
+            .orderBy(F.col("_n").desc()).limit(len(SCALE_QUESTIONS) + 1).collect())
     for r in rows:
-        if r["question_id"] in out:
-            raise ValueError(f"question id {r['question_id']} appears more than once")
-        out[r["question_id"]] = {c: r[c] for c in BOUND_COLUMNS}
-    return out
-
-
-def assert_unique_questions(questions: DataFrame) -> None:
-    """Fail when a question id appears twice: it would multiply every labelled row."""
-    dup = questions.groupBy("question_id").count().where("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"question id {dup[0]['question_id']} appears more than once in the question dimension")
+        if r["_n"] > 1:
+            raise ValueError(f"question id {r['question_id']} appears more than once in the question dimension")
+    return {r["question_id"]: {c: r[c] for c in BOUND_COLUMNS} for r in rows}
 
 
 def feedback_columns(bounds: dict, scores: dict) -> list:

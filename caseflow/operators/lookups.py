@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import broadcast_max_rows
-from caseflow.functions.feedback import assert_unique_questions, feedback_columns, scale_bounds_by_question
+from caseflow.functions.feedback import checked_scale_bounds, feedback_columns
 from caseflow.functions.timestamps import hours_between
 from caseflow.schemas import CLOSED, MART_COLUMNS
 
@@ -26,9 +26,20 @@ def bounded(spark: SparkSession, dim: DataFrame, max_rows: int | None = None) ->
     The check reads at most max_rows + 1 rows, so it costs little even when the
     dimension turns out to be large.
     """
+    return bounded_all(spark, {"dim": dim}, max_rows)["dim"]
+
+
+def bounded_all(spark: SparkSession, dims: dict, max_rows: int | None = None) -> dict:
+    """``bounded`` for several dimensions, with all the row-count checks in one Spark job."""
     limit = broadcast_max_rows(spark) if max_rows is None else max_rows
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
+    names = list(dims)
+    counts = [dims[n].limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+              for i, n in enumerate(names)]
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    sizes = {names[r["i"]]: r["n"] for r in union.collect()}
+    return {n: (F.broadcast(d) if sizes[n] <= limit else d) for n, d in dims.items()}
 
 
 def category_priority(category: DataFrame, priority: DataFrame) -> DataFrame:
@@ -67,22 +78,16 @@ def build_mart(spark: SparkSession, fact: DataFrame, dims: dict) -> DataFrame:
     dim_calendar, dim_call_center, dim_country and dim_question to DataFrames.
     Fails when a question id appears twice.
     """
-    questions = dims["dim_question"]
-    assert_unique_questions(questions)
-    bounds = scale_bounds_by_question(questions)
-
-    cat = bounded(spark, category_priority(dims["dim_category"], dims["dim_priority"]))
-    emp = bounded(spark, employee_with_manager(dims["dim_employee"]))
-    prod = bounded(
-        spark,
-        dims["dim_product"].select(
-            F.col("product_id"), "department", "brand", "commodity_desc", "sub_commodity_desc"
-        ),
-    )
-    cal = bounded(spark, dims["dim_calendar"].select("calendar_date", "week_name", "month_name", "quarter_name"))
-    center = bounded(spark, call_center_with_country(dims["dim_call_center"], dims["dim_country"]))
-    country = bounded(spark, dims["dim_country"].select(F.upper("alpha_2").alias("alpha_2_uc"),
-                                                        F.col("name").alias("case_country")))
+    bounds = checked_scale_bounds(dims["dim_question"])
+    small = bounded_all(spark, {
+        "cat": category_priority(dims["dim_category"], dims["dim_priority"]),
+        "emp": employee_with_manager(dims["dim_employee"]),
+        "prod": dims["dim_product"].select("product_id", "department", "brand", "commodity_desc", "sub_commodity_desc"),
+        "cal": dims["dim_calendar"].select("calendar_date", "week_name", "month_name", "quarter_name"),
+        "center": call_center_with_country(dims["dim_call_center"], dims["dim_country"]),
+        "country": dims["dim_country"].select(F.upper("alpha_2").alias("alpha_2_uc"), F.col("name").alias("case_country")),
+    })
+    cat, emp, prod, cal, center, country = (small[k] for k in ("cat", "emp", "prod", "cal", "center", "country"))
 
     f = fact.alias("f")
     df = f.join(cat, (F.col("f.category") == cat["category_key"]) & (F.col("f.sub_category") == cat["sub_category_key"]), "left")

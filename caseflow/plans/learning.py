@@ -113,10 +113,12 @@ def daily_new_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _calendar_features(df: DataFrame, origin: dt.date) -> DataFrame:
     return df.withColumn("t", F.datediff("day", F.lit(origin)).cast("double")).withColumn(
-        "dow", F.dayofweek("day").cast("string")).withColumn("month", F.month("day").cast("string"))
+        "dow", F.dayofweek("day").cast("string"))
 
 
-FORECAST_FEATURES = FeatureSpec(categorical=("dow", "month"), numeric=("t",))
+# Linear trend plus day-of-week effects.  A month-of-year effect was tried and
+# lowered accuracy on rolling held-out months, so it is left out.
+FORECAST_FEATURES = FeatureSpec(categorical=("dow",), numeric=("t",))
 
 
 def fit_volume_model(history: DataFrame, origin: dt.date):
@@ -126,7 +128,8 @@ def fit_volume_model(history: DataFrame, origin: dt.date):
 
 def forecast_from(history: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Forecast ``horizon`` days after the history's last day: linear trend plus
-    day-of-week and month effects, fitted on the daily series (one row per day)."""
+    day-of-week effects, fitted on the daily series (one row per day, so the fit
+    grows with the calendar span, not with the number of cases)."""
     bounds = history.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).collect()[0]
     model = fit_volume_model(history, bounds["lo"])
     future = history.sparkSession.range(1, horizon + 1).select(

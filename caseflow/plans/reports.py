@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.config import checkpoint_root
-from caseflow.functions.feedback import NEGATIVE, NEUTRAL, POSITIVE, band_label, scale_bounds_by_question
+from caseflow.functions.feedback import NEGATIVE, NEUTRAL, POSITIVE, band_label, checked_scale_bounds
 from caseflow.operators.hierarchy import reporting_chain
 from caseflow.operators.lookups import bounded
 from caseflow.plans import sqlparts
@@ -227,7 +227,7 @@ GROUP BY priority_details, severity"""
 
 def feedback_by_call_center(spark: SparkSession, base_dir: str) -> DataFrame:
     """Referral feedback of surveyed closed cases per call centre."""
-    bounds = scale_bounds_by_question(read_table(spark, base_dir, "dim_question"))
+    bounds = checked_scale_bounds(read_table(spark, base_dir, "dim_question"))
     fact = case_fact(spark, base_dir)
     closed = F.col("status") == CLOSED
     label = band_label(F.col("q5").try_cast("int"), bounds.get("Q5", {}))

@@ -7,7 +7,7 @@ Report functions take ``(spark, base_dir)`` and return the layer as a DataFrame;
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.feedback import assert_unique_questions, feedback_columns, question_bounds, scale_bounds_by_question
+from caseflow.functions.feedback import checked_scale_bounds, feedback_columns, question_bounds
 from caseflow.functions.timestamps import hours_between
 from caseflow.operators import cases as case_ops
 from caseflow.operators import daily
@@ -218,9 +218,7 @@ QUESTION_SCORE_BOUNDS_SQL = sqlparts.BOUNDS_SELECT
 
 def survey_feedback_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative, Neutral or Positive for each answer of every survey."""
-    questions = read_table(spark, base_dir, "dim_question")
-    assert_unique_questions(questions)
-    bounds = scale_bounds_by_question(questions)
+    bounds = checked_scale_bounds(read_table(spark, base_dir, "dim_question"))
     surveys = read_table(spark, base_dir, "survey_history")
     labels = feedback_columns(bounds, {q: F.col(f"q{q[1]}") for q in ("Q1", "Q2", "Q3", "Q4", "Q5")})
     return surveys.select("survey_id", "case_no", *labels)

@@ -28,3 +28,12 @@ def append_snapshots(path: str, fmt: str = "parquet"):
          .partitionBy("batch_id").format(fmt).save(path))
 
     return write
+
+
+def console(max_rows: int = 10_000):
+    """Print the complete result, untruncated, up to ``max_rows`` rows (the operator's view)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        print(f"-------- KPI batch {batch_id} --------")
+        batch.show(max_rows, truncate=False)
+
+    return write
