@@ -9,6 +9,7 @@ from caseflow.config import checkpoint_root
 from caseflow.functions.feedback import NEGATIVE, NEUTRAL, POSITIVE, band_label, checked_scale_bounds
 from caseflow.operators.hierarchy import reporting_chain
 from caseflow.operators.lookups import bounded
+from caseflow.operators.sequence import with_next
 from caseflow.plans import sqlparts
 from caseflow.plans.warehouse import case_fact, support_mart
 from caseflow.schemas import CLOSED, OPEN
@@ -85,9 +86,9 @@ def case_status_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
              .where(F.col("last_modified_timestamp").rlike(form))
              .select("case_no", "status", F.col("last_modified_timestamp").alias("valid_from"))
              .distinct())
-    w = Window.partitionBy("case_no").orderBy(F.col("valid_from"), F.col("status").asc_nulls_first())
-    nxt = F.lead("valid_from").over(w)
-    return pairs.select("case_no", "status", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+    # next pair of the same case, computed without gathering a whole case in one task
+    nxt = with_next(pairs, "case_no", ["valid_from", "status"], "valid_from", "valid_to")
+    return nxt.select("case_no", "status", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 CASE_STATUS_INTERVALS_SQL = """WITH p AS (

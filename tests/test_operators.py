@@ -48,3 +48,20 @@ def test_reporting_chain_matches_brute_force(spark):
     df = spark.createDataFrame(list(managers.items()), "emp_key string, manager string")
     got = {r["emp_key"]: (r["depth"], r["top_key"]) for r in reporting_chain(df).collect()}
     assert got == brute_chain(managers)
+
+
+def test_next_row_matches_lead_on_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from caseflow.operators.sequence import with_next
+
+    rnd = random.Random(11)
+    # made-up events: one case holds most rows, so it spans several ranges
+    rows = [("hot", f"t{i:05d}", rnd.choice(["Open", "Closed", None])) for i in range(3000)]
+    rows += [(f"c{rnd.randint(0, 50)}", f"t{rnd.randint(0, 9999):05d}", rnd.choice(["Open", None])) for _ in range(800)]
+    df = spark.createDataFrame(rows, "k string, t string, s string").distinct()
+    got = with_next(df, "k", ["t", "s"], "t", "nxt", num_ranges=9)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("s").asc_nulls_first())
+    want = df.withColumn("nxt", F.lead("t").over(w))
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
