@@ -35,3 +35,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "caseflow", f"{name}-{uuid.uuid4().hex}")
+
+
+def cluster_settings(shuffle_partitions: int = 8000) -> dict:
+    """Session settings the jobs are designed around, for a large cluster.
+
+    Many initial shuffle partitions keep each task's share of a big shuffle small;
+    AQE then coalesces the small ones, splits skewed join partitions (a product or
+    centre holding a large share of cases) and can turn a join into a broadcast once
+    a side's real size is known.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }

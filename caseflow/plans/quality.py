@@ -91,6 +91,16 @@ r AS (
 SELECT check_name, left_count, right_count, left_count = right_count AS passed FROM r"""
 
 
+def reconcile_expected(spark: SparkSession, base_dir: str, expected: dict) -> DataFrame:
+    """Expected against actual row counts per layer (names as in ``table_row_counts``),
+    with pass or fail; layers without an expectation are left out."""
+    exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()], "table_name string, expected bigint")
+    actual = table_row_counts(spark, base_dir)
+    return F.broadcast(exp).join(actual, "table_name", "left").select(
+        "table_name", "expected", F.col("row_count").alias("actual"),
+        F.coalesce(F.col("row_count") == F.col("expected"), F.lit(False)).alias("passed"))
+
+
 def run_reconcile(spark: SparkSession, base_dir: str, table_path: str, fmt: str = "orc") -> None:
     """Append the reconciliation report, stamped with the run time, to a table."""
     report = reconcile_layer_counts(spark, base_dir).withColumn("run_time", F.current_timestamp())

@@ -61,3 +61,38 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def ensure_table(spark, name: str, schema, partition_by: str | None = None, fmt: str = "orc",
+                 recreate: bool = False) -> None:
+    """Create a catalog table if it is absent (or drop and recreate it), optionally partitioned."""
+    if recreate:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    part = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{part}")
+
+
+def overwrite_table_partitions(df: DataFrame, name: str) -> None:
+    """Replace only the partitions of catalog table ``name`` present in ``df``; columns match by position.
+
+    ``insertInto`` honours dynamic partition overwrite only through the session
+    setting (the writer option is ignored for catalog tables and would erase every
+    other partition), so the setting is applied for this write and then restored.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def replace_catalog_table(df: DataFrame, name: str, fmt: str = "orc") -> None:
+    """Replace a catalog table's data and schema."""
+    compact(df).write.mode("overwrite").format(fmt).saveAsTable(name)

@@ -110,3 +110,23 @@ def test_dimension_snapshot_replaces_table(spark, sf0001, scratch):
     back = spark.read.orc(path)
     assert back.count() == read_table(spark, sf0001, "dim_country").count()
     assert back.select("row_insertion_dttm").distinct().count() == 1
+
+
+def test_catalog_partition_overwrite_keeps_other_partitions(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("d", T.StringType())])
+    sink.ensure_table(spark, "part_check", schema, partition_by="d", recreate=True)
+    sink.overwrite_table_partitions(spark.createDataFrame([(1, "a"), (2, "b")], schema), "part_check")
+    sink.overwrite_table_partitions(spark.createDataFrame([(3, "b")], schema), "part_check")
+    assert sorted(tuple(r) for r in spark.table("part_check").collect()) == [(1, "a"), (3, "b")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+    sink.ensure_table(spark, "part_check", schema, partition_by="d")  # present: left alone
+    assert spark.table("part_check").count() == 2
+
+
+def test_reconcile_against_expected_counts(spark, sf0001):
+    counts = {r["table_name"]: r["row_count"] for r in quality.table_row_counts(spark, sf0001).collect()}
+    expected = {"case_fact": counts["case_fact"], "support_mart": counts["support_mart"] + 1}
+    got = {r["table_name"]: r["passed"] for r in quality.reconcile_expected(spark, sf0001, expected).collect()}
+    assert got == {"case_fact": True, "support_mart": False}
