@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import json_codec as J
 from caseflow.functions.timestamps import MICROS_PER_HOUR, epoch_micros_utc, parse_timestamp
+from caseflow.operators.lookups import bounded
 from caseflow.schemas import CASE_FIELDS
 
 
@@ -28,9 +29,9 @@ def enrich_with_priority(events: DataFrame, category: DataFrame, priority: DataF
     """
     cat = category.select(F.col("category_key"), F.col("sub_category_key"), F.col("priority").alias("priority_key"))
     pri = priority.select(F.col("priority_key").alias("p_key"), F.col("priority"), F.col("severity"))
-    lookup = cat.join(pri, cat["priority_key"] == pri["p_key"]).drop("p_key")
+    lookup = bounded(category.sparkSession, cat.join(pri, cat["priority_key"] == pri["p_key"]).drop("p_key"))
     return events.join(
-        F.broadcast(lookup),
+        lookup,
         (events["category"] == lookup["category_key"]) & (events["sub_category"] == lookup["sub_category_key"]),
     ).drop("category_key", "sub_category_key")
 

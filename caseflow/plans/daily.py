@@ -62,8 +62,14 @@ def run_load_case_daily(spark: SparkSession, live: DataFrame, table_path: str, s
     except Exception:  # first load: nothing to carry over
         sink.overwrite_partitions(live, table_path, "create_date", fmt)
         return
-    touched = live.select("create_date").distinct()
-    at_touched = current.join(touched, current["create_date"].eqNullSafe(touched["create_date"]), "left_semi")
+    # one value per calendar day in the load, so bounded by the days spanned, not by rows
+    dates = [r[0] for r in live.select("create_date").distinct().collect()]
+    known = [d for d in dates if d is not None]
+    touched = F.col("create_date").isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        touched = touched | F.col("create_date").isNull()
+    # a filter on the partition column prunes the scan to the touched date folders
+    at_touched = current.where(touched)
     merged = merge_daily(at_touched.select(*CASE_DAILY_COLUMNS), live)
     merged.write.mode("overwrite").format(fmt).save(stage_path)
     sink.overwrite_partitions(spark.read.format(fmt).load(stage_path), table_path, "create_date", fmt)
