@@ -122,7 +122,9 @@ def topic_to_survey_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _survey_store_cols():
-    text = lambda f: f"json_extract_string(msg_value, '$.\"{f}\"')"
+    def text(f):
+        return f"json_extract_string(msg_value, '$.\"{f}\"')"
+
     return ", ".join([f"{text('survey_id')} AS survey_id", f"{text('case_no')} AS case_no",
                       f"{text('survey_timestamp')} AS survey_timestamp",
                       f"TRY_CAST({text('Q1')} AS INTEGER) AS q1", f"TRY_CAST({text('Q2')} AS INTEGER) AS q2",

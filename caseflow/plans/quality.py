@@ -11,7 +11,6 @@ from caseflow.operators.lookups import bounded
 from caseflow.plans import sqlparts
 from caseflow.plans.warehouse import case_fact, support_mart
 from caseflow.schemas import CLOSED, DIMENSIONS, OPEN
-from caseflow.sinks import tables as sink
 from caseflow.sources.tables import read_table
 
 
@@ -108,7 +107,7 @@ def run_reconcile(spark: SparkSession, base_dir: str, table_path: str, fmt: str
 
 
 def validate_case_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Case events breaking the event contract, with the first rule broken."""
+    """Case events breaking the event rules, with the first rule broken."""
     _, rejected = q.split_case_events(read_table(spark, base_dir, "case_history"))
     return rejected.select("case_no", "status", "create_timestamp", "last_modified_timestamp", "reason")
 
@@ -136,7 +135,7 @@ def run_validate_cases(spark: SparkSession, base_dir: str, quarantine_path: str,
 
 
 def validate_survey_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Survey responses breaking the survey contract, with the first rule broken."""
+    """Survey responses breaking the survey rules, with the first rule broken."""
     tagged = q.survey_reason(read_table(spark, base_dir, "survey_history"), read_table(spark, base_dir, "case_history"))
     return tagged.where(F.col("reason").isNotNull()).select("survey_id", "case_no", "reason")
 

@@ -45,8 +45,6 @@ def _key(row):
 
 
 def spark_rows(df, columns=None):
-    import pandas as pd  # noqa: F401
-
     cols = columns or df.columns
     return [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
 
