@@ -51,8 +51,8 @@ def is_exact_timestamp(c) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from start to end; both timestamp_ntz, so no zone applies."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from start to end of two timestamp_ntz values, with no zone applied."""
+    return epoch_micros_utc(end) - epoch_micros_utc(start)
 
 
 def whole_units_between(start: Column, end: Column, micros_per_unit: int) -> Column:
@@ -71,5 +71,13 @@ def hours_between(start_text, end_text) -> Column:
 
 
 def epoch_micros_utc(ntz: Column) -> Column:
-    """Epoch microseconds of a wall-clock timestamp_ntz read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
+    """Epoch microseconds of a wall-clock timestamp_ntz read as UTC.
+
+    Built from the calendar day and the time of day, both read straight off the
+    wall-clock value: Spark's timestamp_diff passes through the session time zone
+    even for timestamp_ntz, which shifts times that fall in a daylight-saving gap.
+    """
+    days = F.unix_date(ntz.cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ntz)  # seconds with their fraction
+    clock = (F.hour(ntz) * 3600 + F.minute(ntz) * 60).cast("long") * MICROS_PER_SECOND
+    return days * (86_400 * MICROS_PER_SECOND) + clock + (seconds * MICROS_PER_SECOND).cast("long")
