@@ -363,3 +363,65 @@ c AS (SELECT product_code, CAST(count(*) AS BIGINT) AS cases FROM fact WHERE pro
 t AS (SELECT *, CAST(row_number() OVER (ORDER BY cases DESC, product_code ASC) AS INTEGER) AS rank FROM c)
 SELECT t.rank, t.product_code, t.cases, p.brand, p.department FROM t LEFT JOIN dim_product p ON p.product_id = t.product_code
 WHERE t.rank <= 10"""
+
+
+def reopened_case_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of closed cases that were reopened after closing, per category and sub-category.
+
+    A case counts as reopened as in ``quality.reopened_cases``: an exactly-Open event
+    later than one of its exactly-Closed events (well-formed times only)."""
+    from caseflow.plans.quality import reopened_cases
+
+    fact = case_fact(spark, base_dir).where(F.col("status") == CLOSED)
+    reopened = reopened_cases(spark, base_dir).select(F.col("case_no").alias("r_case_no"))
+    j = fact.join(reopened, fact["case_no"] == reopened["r_case_no"], "left")
+    out = j.groupBy("category", "sub_category").agg(
+        F.count(F.lit(1)).alias("closed_cases"), F.count_if(F.col("r_case_no").isNotNull()).alias("reopened"))
+    return out.withColumn("reopen_rate", F.col("reopened").cast("double") / F.col("closed_cases"))
+
+
+REOPENED_CASE_RATE_BY_CATEGORY_SQL = f"""WITH {sqlparts.FACT_CTES},
+ev AS (
+  SELECT case_no, status, last_modified_timestamp AS t FROM case_history
+  WHERE status IN ('Open', 'Closed')
+    AND regexp_matches(last_modified_timestamp, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')),
+fc AS (SELECT case_no, min(t) AS first_close FROM ev WHERE status = 'Closed' GROUP BY case_no),
+reopened AS (SELECT DISTINCT e.case_no FROM ev e JOIN fc ON e.case_no = fc.case_no
+             WHERE e.status = 'Open' AND e.t > fc.first_close)
+SELECT category, sub_category, CAST(count(*) AS BIGINT) AS closed_cases,
+  CAST(count(r.case_no) AS BIGINT) AS reopened, count(r.case_no) / count(*) AS reopen_rate
+FROM fact LEFT JOIN reopened r USING (case_no) WHERE status = 'Closed' GROUP BY category, sub_category"""
+
+
+def agent_resolution_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creating employee: closed cases, median whole hours to close, and the share of
+    answered overall-satisfaction questions (Q4) that were Y, with the employee's manager."""
+    from caseflow.functions.timestamps import hours_between
+
+    fact = case_fact(spark, base_dir).where(
+        (F.col("status") == CLOSED) & F.col("created_employee_key").isNotNull())
+    hours = hours_between("create_timestamp", "last_modified_timestamp")
+    per = fact.groupBy("created_employee_key").agg(
+        F.count(F.lit(1)).alias("closed_cases"),
+        F.median(hours).cast("double").alias("median_hours"),
+        F.count_if(F.col("q4").isin("Y", "N")).alias("_answered"),
+        F.count_if(F.col("q4") == "Y").alias("_yes"),
+    )
+    emp = read_table(spark, base_dir, "dim_employee").groupBy("emp_key").agg(F.min("manager").alias("manager"))
+    j = per.join(emp, per["created_employee_key"] == emp["emp_key"], "left")
+    return j.select(
+        "created_employee_key", "closed_cases", "median_hours",
+        F.when(F.col("_answered") > 0, F.col("_yes").cast("double") / F.col("_answered")).alias("satisfied_share"),
+        "manager",
+    )
+
+
+AGENT_RESOLUTION_SCORECARD_SQL = f"""WITH {sqlparts.FACT_CTES},
+e AS (SELECT emp_key, min(manager) AS manager FROM dim_employee GROUP BY emp_key),
+p AS (SELECT created_employee_key, CAST(count(*) AS BIGINT) AS closed_cases,
+        CAST(median({sqlparts.hours_sql('create_timestamp', 'last_modified_timestamp')}) AS DOUBLE) AS median_hours,
+        count(*) FILTER (WHERE q4 IN ('Y', 'N')) AS answered, count(*) FILTER (WHERE q4 = 'Y') AS yes
+      FROM fact WHERE status = 'Closed' AND created_employee_key IS NOT NULL GROUP BY created_employee_key)
+SELECT p.created_employee_key, p.closed_cases, p.median_hours,
+  CASE WHEN answered > 0 THEN yes / answered END AS satisfied_share, e.manager
+FROM p LEFT JOIN e ON p.created_employee_key = e.emp_key"""
