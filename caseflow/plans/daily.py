@@ -49,14 +49,23 @@ def merge_case_daily_with_history(spark: SparkSession, base_dir: str) -> DataFra
     return merge_daily(backfill_case_history(spark, base_dir), load_case_daily(spark, base_dir))
 
 
+def run_load_survey_daily(live: DataFrame, table_path: str, fmt: str = "orc") -> None:
+    """Replace the survey_date partitions present in the live load; other partitions are untouched."""
+    sink.overwrite_partitions(live, table_path, "survey_date", fmt)
+
+
 def run_load_case_daily(spark: SparkSession, live: DataFrame, table_path: str, stage_path: str,
-                        fmt: str = "orc") -> None:
-    """Replace the create_date partitions the live load touches, carrying over history rows
-    of those dates that the load does not repeat; other partitions are untouched.
+                        fmt: str = "orc", keep_history: bool = True) -> None:
+    """Replace the create_date partitions the live load touches; other partitions are untouched.
 
-    The merged rows of touched dates are staged first, because they are computed from
-    the very partitions being replaced.
+    With ``keep_history`` (the default) history rows of the touched dates that the
+    load does not repeat are carried over, so a live load never erases backfilled
+    rows of the same day.  The merged rows of touched dates are staged first, because
+    they are computed from the very partitions being replaced.
     """
+    if not keep_history:
+        sink.overwrite_partitions(live, table_path, "create_date", fmt)
+        return
     try:
         current = spark.read.format(fmt).load(table_path)
     except Exception:  # first load: nothing to carry over
@@ -82,9 +91,9 @@ def merge_fact_incrementally(spark: SparkSession, base_dir: str) -> DataFrame:
     return update_fact(existing, cases_h, surveys_h, load_case_daily(spark, base_dir), load_survey_daily(spark, base_dir))
 
 
-def update_fact(existing: DataFrame, cases_h: DataFrame, surveys_h: DataFrame,
-                cases_new: DataFrame, surveys_new: DataFrame) -> DataFrame:
-    """Existing fact rows of unaffected cases, plus affected cases rebuilt from all their events.
+def rebuild_affected(cases_h: DataFrame, surveys_h: DataFrame, cases_new: DataFrame,
+                     surveys_new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fact rows of the affected cases rebuilt from all their events, affected case numbers).
 
     A case is affected when a new case event or survey names it.  Rebuilding reads
     only the affected cases' history (semi-joins on case_no), so the work follows the
@@ -98,5 +107,44 @@ def update_fact(existing: DataFrame, cases_h: DataFrame, surveys_h: DataFrame,
     all_surveys = surveys_h.select(*cols_s).join(affected, "case_no", "left_semi").unionByName(surveys_new.select(*cols_s))
     rebuilt = case_ops.build_fact(all_cases.withColumn("row_insertion_dttm", F.lit(None)),
                                   all_surveys.withColumn("row_insertion_dttm", F.lit(None)))
+    return rebuilt.select(*FACT_COLUMNS), affected
+
+
+def update_fact(existing: DataFrame, cases_h: DataFrame, surveys_h: DataFrame,
+                cases_new: DataFrame, surveys_new: DataFrame) -> DataFrame:
+    """Existing fact rows of unaffected cases, plus affected cases rebuilt from all their events."""
+    rebuilt, affected = rebuild_affected(cases_h, surveys_h, cases_new, surveys_new)
     kept = existing.join(affected, "case_no", "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(rebuilt.select(*FACT_COLUMNS))
+    return kept.select(*FACT_COLUMNS).unionByName(rebuilt)
+
+
+def run_merge_fact(spark: SparkSession, fact_path: str, stage_path: str, cases_h: DataFrame, surveys_h: DataFrame,
+                   cases_new: DataFrame, surveys_new: DataFrame, fmt: str = "orc") -> None:
+    """Upsert the affected cases into the fact table (partitioned by case_create_date),
+    rewriting only the partitions that hold an affected case before or after.
+
+    With no new rows nothing is written.  If every row of some touched partition moved
+    to another date, a partition write cannot empty it, so the table is rewritten whole.
+    """
+    rebuilt, affected = rebuild_affected(cases_h, surveys_h, cases_new, surveys_new)
+    current = spark.read.format(fmt).load(fact_path).select(*FACT_COLUMNS)
+    old_dates = current.join(affected, "case_no", "left_semi").select("case_create_date")
+    # one value per day, so bounded by the days spanned
+    dates = [r[0] for r in old_dates.unionByName(rebuilt.select("case_create_date")).distinct().collect()]
+    if not dates:
+        return
+    known = [d for d in dates if d is not None]
+    touched = F.col("case_create_date").isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        touched = touched | F.col("case_create_date").isNull()
+    merged = current.where(touched).join(affected, "case_no", "left_anti").unionByName(rebuilt)
+    merged.write.mode("overwrite").format(fmt).save(stage_path)
+    staged = spark.read.format(fmt).load(stage_path)
+    still = {r[0] for r in staged.select("case_create_date").distinct().collect()}
+    if set(dates) - still:
+        whole = current.where(~touched).unionByName(staged.select(*FACT_COLUMNS))
+        whole.write.mode("overwrite").format(fmt).save(stage_path + "-whole")
+        sink.replace_table(spark.read.format(fmt).load(stage_path + "-whole"), fact_path, fmt,
+                           partition_by="case_create_date")
+        return
+    sink.overwrite_partitions(staged, fact_path, "case_create_date", fmt)

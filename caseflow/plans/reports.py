@@ -91,6 +91,14 @@ def case_status_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return nxt.select("case_no", "status", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def run_case_status_intervals(spark: SparkSession, intervals: DataFrame, table_path: str, buckets: int = 64) -> None:
+    """Write intervals to a table bucketed by case, replacing every interval of each case
+    present in ``intervals`` and leaving other cases untouched, so a rerun is idempotent."""
+    from caseflow.sinks.keyed import BucketedTable
+
+    BucketedTable(table_path, "case_no", buckets).replace(spark, intervals)
+
+
 CASE_STATUS_INTERVALS_SQL = """WITH p AS (
   SELECT DISTINCT case_no, status, last_modified_timestamp AS valid_from FROM case_history
   WHERE regexp_matches(last_modified_timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'))

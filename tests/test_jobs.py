@@ -130,3 +130,48 @@ def test_reconcile_against_expected_counts(spark, sf0001):
     expected = {"case_fact": counts["case_fact"], "support_mart": counts["support_mart"] + 1}
     got = {r["table_name"]: r["passed"] for r in quality.reconcile_expected(spark, sf0001, expected).collect()}
     assert got == {"case_fact": True, "support_mart": False}
+
+
+def test_interval_table_rerun_replaces_touched_cases(spark, sf0001, scratch):
+    from caseflow.plans import reports
+
+    path = os.path.join(scratch, "intervals")
+    full = reports.case_status_intervals(spark, sf0001)
+    reports.run_case_status_intervals(spark, full, path, buckets=8)
+    some = full.where(F.col("case_no").endswith("7"))
+    reports.run_case_status_intervals(spark, some, path, buckets=8)
+    reports.run_case_status_intervals(spark, some, path, buckets=8)
+    back = spark.read.parquet(path).drop("bucket")
+    assert back.count() == full.count() and back.exceptAll(full).count() == 0
+
+
+def test_incremental_fact_upsert_equals_full_rebuild(spark, sf0001, scratch):
+    from caseflow.operators import cases as case_ops
+
+    path, stage = os.path.join(scratch, "fact"), os.path.join(scratch, "stage")
+    cases_h = warehouse.backfill_case_history(spark, sf0001)
+    surveys_h = warehouse.backfill_survey_history(spark, sf0001)
+    warehouse.run_build_fact(case_ops.build_fact(cases_h, surveys_h), path)
+    cases_new, surveys_new = daily.load_case_daily(spark, sf0001), daily.load_survey_daily(spark, sf0001)
+    daily.run_merge_fact(spark, path, stage, cases_h, surveys_h, cases_new, surveys_new)
+    want = daily.merge_fact_incrementally(spark, sf0001)
+    got = spark.read.orc(path).select(*want.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    # a rerun with no new data changes nothing
+    daily.run_merge_fact(spark, path, stage + "2", cases_h, surveys_h, cases_new.limit(0), surveys_new.limit(0))
+    again = spark.read.orc(path).select(*want.columns)
+    assert again.count() == want.count() and again.exceptAll(want).count() == 0
+
+
+def test_survey_daily_load_replaces_only_present_dates(spark, sf0001, scratch):
+    path = os.path.join(scratch, "survey_daily")
+    history = warehouse.backfill_survey_history(spark, sf0001)
+    sink.replace_table(history, path, partition_by="survey_date")
+    live = daily.load_survey_daily(spark, sf0001)
+    daily.run_load_survey_daily(live, path)
+    cols = [c for c in history.columns if c != "row_insertion_dttm"]
+    live_dates = live.select(F.col("survey_date").alias("d")).distinct()
+    kept = history.join(live_dates, history["survey_date"].eqNullSafe(live_dates["d"]), "left_anti")
+    want = kept.select(*cols).unionByName(live.select(*cols))
+    got = spark.read.orc(path).select(*cols)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
