@@ -13,7 +13,7 @@ from caseflow.operators import cases as case_ops
 from caseflow.operators import daily
 from caseflow.operators.lookups import build_mart
 from caseflow.plans import sqlparts
-from caseflow.schemas import CLOSED, DIMENSIONS, SURVEY_HISTORY_SCHEMA
+from caseflow.schemas import CLOSED, DIMENSIONS, FACT_COLUMNS, MART_COLUMNS, SURVEY_HISTORY_SCHEMA
 from caseflow.sinks import tables as sink
 from caseflow.sources import delimited
 from caseflow.sources.tables import read_table
@@ -154,14 +154,30 @@ SELECT f.case_no, f.survey_id, f.survey_timestamp, f.q1, f.q2, f.q3, f.q4, f.q5,
 FROM f JOIN n USING (case_no)"""
 
 
+# Session settings naming already-built fact and mart tables (ORC paths).  When set,
+# reports read those tables instead of rebuilding the layers from the source tables,
+# so a nightly run builds each layer once and every report reuses it.
+FACT_PATH_KEY = "spark.caseflow.factPath"
+MART_PATH_KEY = "spark.caseflow.martPath"
+
+
+def _built(spark: SparkSession, key: str, columns: list) -> DataFrame | None:
+    path = spark.conf.get(key, None)
+    return spark.read.format("orc").load(path).select(*columns) if path else None
+
+
 def case_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The case fact over the backfilled history (see ``operators.cases.build_fact``)."""
+    """The case fact: the table named by ``spark.caseflow.factPath`` when set, else built
+    from the backfilled history (see ``operators.cases.build_fact``)."""
+    built = _built(spark, FACT_PATH_KEY, FACT_COLUMNS)
+    if built is not None:
+        return built
     return case_ops.build_fact(backfill_case_history(spark, base_dir), backfill_survey_history(spark, base_dir))
 
 
 def build_case_survey_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per case: its deciding status event and, if closed, its first survey."""
-    return case_fact(spark, base_dir)
+    return case_ops.build_fact(backfill_case_history(spark, base_dir), backfill_survey_history(spark, base_dir))
 
 
 BUILD_CASE_SURVEY_FACT_SQL = f"WITH {sqlparts.FACT_CTES}\nSELECT * FROM fact"
@@ -176,12 +192,16 @@ def run_build_fact(fact: DataFrame, table_path: str, fmt: str = "orc") -> None:
 # ------------------------------------------------------------------------ mart
 
 def support_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart: the table named by ``spark.caseflow.martPath`` when set, else built."""
+    built = _built(spark, MART_PATH_KEY, MART_COLUMNS)
+    if built is not None:
+        return built
     return build_mart(spark, case_fact(spark, base_dir), dimensions(spark, base_dir))
 
 
 def build_support_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 35-column reporting mart over the fact and the eight dimensions."""
-    return support_mart(spark, base_dir)
+    return build_mart(spark, case_fact(spark, base_dir), dimensions(spark, base_dir))
 
 
 BUILD_SUPPORT_MART_SQL = f"WITH {sqlparts.MART_CTES}\nSELECT * FROM mart"

@@ -175,3 +175,22 @@ def test_survey_daily_load_replaces_only_present_dates(spark, sf0001, scratch):
     want = kept.select(*cols).unionByName(live.select(*cols))
     got = spark.read.orc(path).select(*cols)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_reports_read_built_layers_when_named(spark, sf0001, scratch):
+    from caseflow.plans import reports
+
+    fact_path, mart_path = os.path.join(scratch, "fact"), os.path.join(scratch, "mart")
+    warehouse.run_build_fact(warehouse.build_case_survey_fact(spark, sf0001), fact_path)
+    warehouse.run_build_mart(warehouse.build_support_mart(spark, sf0001), mart_path)
+    want_daily = reports.daily_cases_by_channel(spark, sf0001).collect()
+    want_sla = reports.sla_breach_by_priority(spark, sf0001).collect()
+    spark.conf.set(warehouse.FACT_PATH_KEY, fact_path)
+    spark.conf.set(warehouse.MART_PATH_KEY, mart_path)
+    try:
+        assert sorted(reports.daily_cases_by_channel(spark, sf0001).collect(), key=str) == sorted(want_daily, key=str)
+        assert sorted(reports.sla_breach_by_priority(spark, sf0001).collect(), key=str) == sorted(want_sla, key=str)
+        assert "orc" in reports.daily_cases_by_channel(spark, sf0001)._jdf.queryExecution().toString().lower()
+    finally:
+        spark.conf.unset(warehouse.FACT_PATH_KEY)
+        spark.conf.unset(warehouse.MART_PATH_KEY)
