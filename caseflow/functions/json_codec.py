@@ -151,21 +151,27 @@ def case_columns_from_fields(fields: Column):
     return [F.try_variant_get(_member(fields, f), "$", "string").alias(f) for f in CASE_FIELDS]
 
 
-def survey_columns_from_fields(fields: Column):
-    """survey_id, case_no, survey_timestamp, q1..q5 from a strictly checked map of members."""
+def survey_values(fields: Column) -> dict:
+    """Table column name -> value, from a strictly checked map of survey members
+    (scores as integers, the rest as text)."""
     def text(f):
         return F.try_variant_get(_member(fields, f), "$", "string")
 
-    return [
-        text("survey_id").alias("survey_id"),
-        text("case_no").alias("case_no"),
-        text("survey_timestamp").alias("survey_timestamp"),
-        score_value(_member(fields, "Q1")).alias("q1"),
-        score_value(_member(fields, "Q2")).alias("q2"),
-        score_value(_member(fields, "Q3")).alias("q3"),
-        text("Q4").alias("q4"),
-        score_value(_member(fields, "Q5")).alias("q5"),
-    ]
+    return {
+        "survey_id": text("survey_id"),
+        "case_no": text("case_no"),
+        "survey_timestamp": text("survey_timestamp"),
+        "q1": score_value(_member(fields, "Q1")),
+        "q2": score_value(_member(fields, "Q2")),
+        "q3": score_value(_member(fields, "Q3")),
+        "q4": text("Q4"),
+        "q5": score_value(_member(fields, "Q5")),
+    }
+
+
+def survey_columns_from_fields(fields: Column):
+    """survey_id, case_no, survey_timestamp, q1..q5 from a strictly checked map of members."""
+    return [c.alias(name) for name, c in survey_values(fields).items()]
 
 
 def encode_case() -> Column:
