@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import cases as case_ops
 from caseflow.operators import daily
+from caseflow.plans import sqlparts
 from caseflow.plans.messages import topic_to_case_store, topic_to_survey_store
 from caseflow.plans.warehouse import backfill_case_history, backfill_survey_history
 from caseflow.schemas import CASE_DAILY_COLUMNS, CASE_FIELDS, FACT_COLUMNS
@@ -148,3 +149,52 @@ def run_merge_fact(spark: SparkSession, fact_path: str, stage_path: str, cases_h
                            partition_by="case_create_date")
         return
     sink.overwrite_partitions(staged, fact_path, "case_create_date", fmt)
+
+
+def _date_at_start_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '(?s)^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?$') "
+            f"THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END")
+
+
+def _live_ctes() -> str:
+    from caseflow.plans.messages import TOPIC_TO_CASE_STORE_SQL, TOPIC_TO_SURVEY_STORE_SQL
+
+    return f"""store_c AS ({TOPIC_TO_CASE_STORE_SQL}),
+store_s AS ({TOPIC_TO_SURVEY_STORE_SQL}),
+live_cases AS (
+  SELECT {sqlparts.CASE_COLS},
+         {_date_at_start_sql('last_modified_timestamp')} AS close_date,
+         {_date_at_start_sql('create_timestamp')} AS create_date
+  FROM store_c),
+live_surveys AS (
+  SELECT survey_id, case_no, survey_timestamp, CAST(q1 AS VARCHAR) AS q1, CAST(q2 AS VARCHAR) AS q2,
+         CAST(q3 AS VARCHAR) AS q3, q4, CAST(q5 AS VARCHAR) AS q5,
+         {_date_at_start_sql('survey_timestamp')} AS survey_date
+  FROM store_s)"""
+
+
+LOAD_CASE_DAILY_SQL = f"WITH {_live_ctes()}\nSELECT * FROM live_cases"
+
+LOAD_SURVEY_DAILY_SQL = f"WITH {_live_ctes()}\nSELECT * FROM live_surveys"
+
+MERGE_CASE_DAILY_WITH_HISTORY_SQL = f"""WITH {_live_ctes()},
+{sqlparts.CASE_DAILY_CTE},
+touched AS (SELECT DISTINCT create_date FROM live_cases WHERE create_date IS NOT NULL)
+SELECT * FROM case_daily h WHERE h.create_date IS NULL OR h.create_date NOT IN (SELECT create_date FROM touched)
+UNION ALL SELECT * FROM live_cases
+UNION ALL SELECT * FROM case_daily h WHERE h.create_date IN (SELECT create_date FROM touched)
+  AND NOT EXISTS (SELECT 1 FROM live_cases l WHERE
+    {" AND ".join(f"l.{c} IS NOT DISTINCT FROM h.{c}" for c in sqlparts.CASE_COLS.split(", "))})"""
+
+
+def _history_plus_live_fact_ctes() -> str:
+    """The fact CTEs over history rows plus live rows (same picks, same dates)."""
+    fact = sqlparts.FACT_CTES
+    fact = fact.replace(sqlparts.CASE_DAILY_CTE + ",", sqlparts.CASE_DAILY_CTE.replace("case_daily AS", "case_hist AS") + ",", 1)
+    fact = fact.replace(sqlparts.SURVEY_DAILY_CTE + ",", sqlparts.SURVEY_DAILY_CTE.replace("survey_daily AS", "survey_hist AS") + """,
+case_daily AS (SELECT * FROM case_hist UNION ALL SELECT * FROM live_cases),
+survey_daily AS (SELECT * FROM survey_hist UNION ALL SELECT * FROM live_surveys),""", 1)
+    return f"{_live_ctes()},\n{fact}"
+
+
+MERGE_FACT_INCREMENTALLY_SQL = f"WITH {_history_plus_live_fact_ctes()}\nSELECT * FROM fact"
