@@ -16,3 +16,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a table registered in the session catalog."""
     return spark.read.table(name)
+
+
+def read_event_store(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
+                     options: dict | None = None, columns: list | None = None) -> DataFrame:
+    """Full scan of an event store through any data source (for example the keyed Parquet
+    store kept by ``streaming.jobs.start_store``, or a connector such as Cassandra's with
+    its keyspace and table options).  No date filter is applied: the daily loads need
+    every stored event."""
+    reader = spark.read.format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    df = reader.load(path) if path else reader.load()
+    return df.select(*columns) if columns else df

@@ -194,3 +194,19 @@ def test_reports_read_built_layers_when_named(spark, sf0001, scratch):
     finally:
         spark.conf.unset(warehouse.FACT_PATH_KEY)
         spark.conf.unset(warehouse.MART_PATH_KEY)
+
+
+def test_daily_load_from_a_stored_event_table(spark, sf0001, scratch):
+    from caseflow.operators import daily as daily_ops
+    from caseflow.operators import messages as M
+    from caseflow.schemas import CASE_FIELDS
+    from caseflow.sources.tables import read_event_store
+    from caseflow.streaming import jobs
+
+    store = jobs.case_store(os.path.join(scratch, "store"), buckets=4)
+    msgs = read_table(spark, sf0001, "event_message").where(F.col("topic") == "support-case-events")
+    store.upsert(spark, M.case_store_rows(msgs)[0])
+    rows = read_event_store(spark, "parquet", store.path, columns=["msg_key", *CASE_FIELDS])
+    got = daily_ops.case_daily_from_store(rows).drop("row_insertion_dttm")
+    want = daily.load_case_daily(spark, sf0001).drop("row_insertion_dttm")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
