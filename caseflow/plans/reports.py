@@ -9,6 +9,7 @@ from caseflow.config import checkpoint_root
 from caseflow.functions.feedback import NEGATIVE, NEUTRAL, POSITIVE, band_label, checked_scale_bounds
 from caseflow.operators.hierarchy import reporting_chain
 from caseflow.operators.lookups import bounded
+from caseflow.operators.numbering import running_totals
 from caseflow.operators.sequence import with_next
 from caseflow.plans import sqlparts
 from caseflow.plans.warehouse import case_fact, support_mart
@@ -317,8 +318,8 @@ FROM ev JOIN dim_calendar ON ev.d = calendar_date GROUP BY week_name"""
 def daily_open_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Opened-to-date, closed-to-date and backlog for every day between the first and last create date.
 
-    Cases are first aggregated to one row per date, so the running sums below run
-    over distinct dates (bounded by the calendar span), not over cases.
+    Cases are first aggregated to one row per date; the running sums over dates are
+    range-partitioned (see ``operators.numbering``), not gathered in one task.
     """
     fact = case_fact(spark, base_dir)
     opened = fact.where(F.col("case_create_date").isNotNull()).groupBy(F.col("case_create_date").alias("day")).agg(
@@ -329,12 +330,9 @@ def daily_open_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"), F.lit(True).alias("in_span"))
     per_day = (days.join(opened, "day", "full").join(closed, "day", "full")
                .select("day", "in_span", F.coalesce("o", F.lit(0)).alias("o"), F.coalesce("c", F.lit(0)).alias("c")))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_day.select(
-        "day", "in_span",
-        F.sum("o").over(w).cast("long").alias("opened_to_date"),
-        F.sum("c").over(w).cast("long").alias("closed_to_date"),
-    )
+    running = running_totals(per_day, [F.col("day")], {"opened_to_date": "o", "closed_to_date": "c"})
+    running = running.select("day", "in_span", F.col("opened_to_date").cast("long").alias("opened_to_date"),
+                             F.col("closed_to_date").cast("long").alias("closed_to_date"))
     return running.where(F.col("in_span")).select(
         "day", "opened_to_date", "closed_to_date", (F.col("opened_to_date") - F.col("closed_to_date")).alias("backlog"))
 

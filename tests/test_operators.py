@@ -65,3 +65,23 @@ def test_next_row_matches_lead_on_a_hot_key(spark):
     want = df.withColumn("nxt", F.lead("t").over(w))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_grouped_running_totals_match_windows(spark):
+    from pyspark.sql import Window
+
+    from caseflow.operators.numbering import running_totals
+
+    rnd = random.Random(17)
+    # made-up series: one group much larger than the rest, NULL group included
+    rows = [("big", i, rnd.randint(0, 5), rnd.randint(0, 3)) for i in range(2000)]
+    rows += [(rnd.choice(["a", "b", None]), 10_000 + i, rnd.randint(0, 5), rnd.randint(0, 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, t long, x long, y long")
+    got = running_totals(df, [F.col("t")], {"sx": "x", "sy": "y"}, group=["g"], num_ranges=7)
+    w = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("*", F.sum("x").over(w).alias("sx"), F.sum("y").over(w).alias("sy"))
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    flat = running_totals(df, [F.col("t")], {"sx": "x"}, num_ranges=5)
+    wf = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    assert flat.select("t", "sx").exceptAll(df.select("t", F.sum("x").over(wf).alias("sx"))).count() == 0
