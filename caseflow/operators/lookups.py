@@ -70,15 +70,10 @@ def call_center_with_country(call_center: DataFrame, country: DataFrame) -> Data
     return cc.join(k, cc["cc_country"] == k["cc_alpha_2"], "left").drop("cc_alpha_2", "cc_country")
 
 
-def build_mart(spark: SparkSession, fact: DataFrame, dims: dict) -> DataFrame:
-    """The 35-column reporting mart: each fact row with its dimension attributes,
-    hours to close and five feedback labels.
-
-    ``dims`` maps dim_category, dim_priority, dim_employee, dim_product,
-    dim_calendar, dim_call_center, dim_country and dim_question to DataFrames.
-    Fails when a question id appears twice.
-    """
-    bounds = checked_scale_bounds(dims["dim_question"])
+def prepare_lookups(spark: SparkSession, dims: dict) -> dict:
+    """The mart's lookup tables, each broadcast if its size check allows, and the
+    question bounds.  Prepare once and pass to ``build_mart`` when building repeatedly
+    (for example once per micro-batch) over the same dimensions."""
     small = bounded_all(spark, {
         "cat": category_priority(dims["dim_category"], dims["dim_priority"]),
         "emp": employee_with_manager(dims["dim_employee"]),
@@ -87,7 +82,21 @@ def build_mart(spark: SparkSession, fact: DataFrame, dims: dict) -> DataFrame:
         "center": call_center_with_country(dims["dim_call_center"], dims["dim_country"]),
         "country": dims["dim_country"].select(F.upper("alpha_2").alias("alpha_2_uc"), F.col("name").alias("case_country")),
     })
-    cat, emp, prod, cal, center, country = (small[k] for k in ("cat", "emp", "prod", "cal", "center", "country"))
+    small["bounds"] = checked_scale_bounds(dims["dim_question"])
+    return small
+
+
+def build_mart(spark: SparkSession, fact: DataFrame, dims: dict, lookups: dict | None = None) -> DataFrame:
+    """The 35-column reporting mart: each fact row with its dimension attributes,
+    hours to close and five feedback labels.
+
+    ``dims`` maps dim_category, dim_priority, dim_employee, dim_product,
+    dim_calendar, dim_call_center, dim_country and dim_question to DataFrames.
+    Fails when a question id appears twice.
+    """
+    lookups = lookups or prepare_lookups(spark, dims)
+    bounds = lookups["bounds"]
+    cat, emp, prod, cal, center, country = (lookups[k] for k in ("cat", "emp", "prod", "cal", "center", "country"))
 
     f = fact.alias("f")
     df = f.join(cat, (F.col("f.category") == cat["category_key"]) & (F.col("f.sub_category") == cat["sub_category_key"]), "left")
