@@ -210,3 +210,13 @@ def test_daily_load_from_a_stored_event_table(spark, sf0001, scratch):
     got = daily_ops.case_daily_from_store(rows).drop("row_insertion_dttm")
     want = daily.load_case_daily(spark, sf0001).drop("row_insertion_dttm")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_command_line_runs_a_job_and_a_report(spark, sf0001, scratch):
+    from caseflow.__main__ import main
+
+    main(["fact", "--base", sf0001, "--warehouse", scratch])
+    main(["report", "case_status_counts", "--base", sf0001, "--out", os.path.join(scratch, "counts")])
+    assert spark.read.orc(os.path.join(scratch, "case_fact")).count() == warehouse.build_case_survey_fact(
+        spark, sf0001).count()
+    assert spark.read.parquet(os.path.join(scratch, "counts")).count() == 1
