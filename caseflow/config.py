@@ -22,9 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset value is replaced by a fresh folder of this process so tests can run.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        # named for the session after the context started: apply it so checkpoint() works
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming state and staged tables")
     local = tempfile.mkdtemp(prefix="caseflow-")
