@@ -85,3 +85,17 @@ def test_grouped_running_totals_match_windows(spark):
     flat = running_totals(df, [F.col("t")], {"sx": "x"}, num_ranges=5)
     wf = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     assert flat.select("t", "sx").exceptAll(df.select("t", F.sum("x").over(wf).alias("sx"))).count() == 0
+
+
+def test_latest_message_per_key_breaks_ties_by_partition_then_offset(spark):
+    import datetime as dt
+
+    from caseflow.operators.messages import latest_per_key
+
+    t0, t1 = dt.datetime(2026, 1, 1, 0, 0, 0), dt.datetime(2026, 1, 1, 0, 0, 1)
+    # made-up deliveries of key 1 and key 2 on two partitions
+    rows = [(1, 0, 5, t1, "a"), (1, 1, 2, t1, "b"), (1, 1, 9, t0, "c"),
+            (2, 0, 7, t0, "d"), (2, 0, 8, t0, "e"), (2, 1, 1, None, "f")]
+    df = spark.createDataFrame(rows, "msg_key long, topic_partition int, msg_offset long, publish_time timestamp, v string")
+    got = {r["msg_key"]: r["v"] for r in latest_per_key(df).collect()}
+    assert got == {1: "b", 2: "e"}
