@@ -99,9 +99,11 @@ def build_mart(spark: SparkSession, fact: DataFrame, dims: dict, lookups: dict |
     cat, emp, prod, cal, center, country = (lookups[k] for k in ("cat", "emp", "prod", "cal", "center", "country"))
 
     f = fact.alias("f")
-    df = f.join(cat, (F.col("f.category") == cat["category_key"]) & (F.col("f.sub_category") == cat["sub_category_key"]), "left")
-    df = df.join(emp, F.col("f.created_employee_key") == emp["emp_key"], "left")
+    # employee and product are the lookups that may be too large to broadcast; joining
+    # them first keeps the rows they shuffle free of the other lookups' columns
+    df = f.join(emp, F.col("f.created_employee_key") == emp["emp_key"], "left")
     df = df.join(prod, F.col("f.product_code") == prod["product_id"], "left")
+    df = df.join(cat, (F.col("f.category") == cat["category_key"]) & (F.col("f.sub_category") == cat["sub_category_key"]), "left")
     open_cal = cal.select(F.col("calendar_date").alias("open_date"), F.col("week_name").alias("case_open_week"),
                           F.col("month_name").alias("case_open_month"), F.col("quarter_name").alias("case_open_quarter"))
     close_cal = cal.select(F.col("calendar_date").alias("close_date_k"), F.col("week_name").alias("case_close_week"),
