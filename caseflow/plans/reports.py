@@ -447,3 +447,57 @@ p AS (SELECT created_employee_key, CAST(count(*) AS BIGINT) AS closed_cases,
 SELECT p.created_employee_key, p.closed_cases, p.median_hours,
   CASE WHEN answered > 0 THEN yes / answered END AS satisfied_share, e.manager
 FROM p LEFT JOIN e ON p.created_employee_key = e.emp_key"""
+
+
+def agent_resolution_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The agent scorecard rolled up to each employee's top manager: creating employees
+    with closed cases, closed cases, median whole hours to close and the share of answered
+    Q4 that were Y.  Employees without a resolvable chain (unknown key, cycle) form the
+    NULL top.
+
+    Closed cases are first reduced to one row per (employee, hours) with counts, so the
+    join with the management chains carries at most one row per distinct hour value of
+    an employee; the exact median is taken from those counts (``percentile`` with a
+    frequency), not from per-employee medians."""
+    from caseflow.functions.timestamps import hours_between
+
+    checkpoint_root(spark)
+    fact = case_fact(spark, base_dir).where(
+        (F.col("status") == CLOSED) & F.col("created_employee_key").isNotNull())
+    per = fact.groupBy("created_employee_key", hours_between("create_timestamp", "last_modified_timestamp").alias("hours")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("q4").isin("Y", "N")).alias("answered"),
+        F.count_if(F.col("q4") == "Y").alias("yes"),
+    )
+    chain = bounded(spark, reporting_chain(read_table(spark, base_dir, "dim_employee")).select("emp_key", "top_key"))
+    j = per.join(chain, per["created_employee_key"] == chain["emp_key"], "left")
+    out = j.groupBy("top_key").agg(
+        F.count_distinct("created_employee_key").alias("employees"),
+        F.sum("n").alias("closed_cases"),
+        F.percentile("hours", 0.5, F.col("n")).cast("double").alias("median_hours"),
+        F.sum("answered").alias("_answered"),
+        F.sum("yes").alias("_yes"),
+    )
+    return out.select(
+        "top_key", "employees", "closed_cases", "median_hours",
+        F.when(F.col("_answered") > 0, F.col("_yes").cast("double") / F.col("_answered")).alias("satisfied_share"),
+    )
+
+
+AGENT_RESOLUTION_CHAIN_SQL = f"""WITH RECURSIVE {sqlparts.FACT_CTES},
+e AS (SELECT emp_key, min(manager) AS manager FROM dim_employee GROUP BY emp_key),
+walk(emp_key, cur, depth, path, cyc) AS (
+  SELECT emp_key, emp_key, 0, [emp_key], false FROM e
+  UNION ALL
+  SELECT w.emp_key, m.emp_key, w.depth + 1, list_append(w.path, m.emp_key), list_contains(w.path, m.emp_key)
+  FROM walk w JOIN e x ON x.emp_key = w.cur JOIN e m ON m.emp_key = x.manager
+  WHERE NOT w.cyc),
+chain AS (SELECT emp_key, CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(cur, depth) END AS top_key
+          FROM walk GROUP BY emp_key),
+p AS (SELECT created_employee_key, {sqlparts.hours_sql('create_timestamp', 'last_modified_timestamp')} AS hours, q4
+      FROM fact WHERE status = 'Closed' AND created_employee_key IS NOT NULL)
+SELECT c.top_key, CAST(count(DISTINCT p.created_employee_key) AS BIGINT) AS employees,
+  CAST(count(*) AS BIGINT) AS closed_cases, CAST(median(hours) AS DOUBLE) AS median_hours,
+  CASE WHEN count(*) FILTER (WHERE q4 IN ('Y', 'N')) > 0
+       THEN count(*) FILTER (WHERE q4 = 'Y') / count(*) FILTER (WHERE q4 IN ('Y', 'N')) END AS satisfied_share
+FROM p LEFT JOIN chain c ON p.created_employee_key = c.emp_key GROUP BY c.top_key"""
