@@ -501,3 +501,52 @@ SELECT c.top_key, CAST(count(DISTINCT p.created_employee_key) AS BIGINT) AS empl
   CASE WHEN count(*) FILTER (WHERE q4 IN ('Y', 'N')) > 0
        THEN count(*) FILTER (WHERE q4 = 'Y') / count(*) FILTER (WHERE q4 IN ('Y', 'N')) END AS satisfied_share
 FROM p LEFT JOIN chain c ON p.created_employee_key = c.emp_key GROUP BY c.top_key"""
+
+
+def first_response_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes from case creation to the first status change, per priority label: an
+    SLA on response time next to the one on resolution.
+
+    Over all events of a case in ``case_history``: created is the earliest valid
+    create_timestamp; the first change is the earliest valid last_modified_timestamp,
+    at or after created, of an event whose status is set and is not Open (ignoring
+    case and surrounding spaces).  Whole minutes, truncated.  Every mart row counts in
+    ``cases``; ``responded`` counts those with a change, and the exact median is over them.
+
+    Both per-case steps are partial aggregations on case_no; the change events meet
+    the per-case creation time in a join on case_no, where AQE splits a case with a
+    very large share of all events."""
+    from caseflow.functions.timestamps import MICROS_PER_MINUTE, parse_timestamp, whole_units_between
+
+    events = read_table(spark, base_dir, "case_history").select(
+        "case_no", parse_timestamp("create_timestamp").alias("c"),
+        parse_timestamp("last_modified_timestamp").alias("t"), "status")
+    created = events.groupBy("case_no").agg(F.min("c").alias("created")).where(F.col("created").isNotNull())
+    changes = events.where(
+        F.col("status").isNotNull() & (F.lower(F.trim("status")) != "open") & F.col("t").isNotNull()
+    ).select(F.col("case_no").alias("e_case_no"), "t")
+    first = changes.join(created, changes["e_case_no"] == created["case_no"]).where(
+        F.col("t") >= F.col("created")).groupBy("case_no").agg(
+        F.min("created").alias("created"), F.min("t").alias("first_change"))
+    resp = first.select(
+        F.col("case_no").alias("r_case_no"),
+        whole_units_between(F.col("created"), F.col("first_change"), MICROS_PER_MINUTE).alias("minutes"))
+    mart = support_mart(spark, base_dir).select("case_no", "priority_details")
+    j = mart.join(resp, mart["case_no"] == resp["r_case_no"], "left")
+    return j.groupBy("priority_details").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count("minutes").alias("responded"),
+        F.median("minutes").cast("double").alias("median_minutes"),
+    )
+
+
+FIRST_RESPONSE_MINUTES_SQL = f"""WITH {sqlparts.MART_CTES},
+ev AS (SELECT case_no, {sqlparts.ts_sql('create_timestamp')} AS c, {sqlparts.ts_sql('last_modified_timestamp')} AS t, status
+       FROM case_history),
+cr AS (SELECT case_no, min(c) AS created FROM ev GROUP BY case_no HAVING min(c) IS NOT NULL),
+fr AS (SELECT ev.case_no, min(cr.created) AS created, min(ev.t) AS first_change FROM ev JOIN cr ON ev.case_no = cr.case_no
+       WHERE ev.status IS NOT NULL AND lower(trim(ev.status)) <> 'open' AND ev.t >= cr.created GROUP BY ev.case_no),
+r AS (SELECT case_no, CAST(trunc(date_diff('microsecond', created, first_change) / 60000000.0) AS BIGINT) AS minutes FROM fr)
+SELECT m.priority_details, CAST(count(*) AS BIGINT) AS cases, CAST(count(r.minutes) AS BIGINT) AS responded,
+  CAST(median(r.minutes) AS DOUBLE) AS median_minutes
+FROM mart m LEFT JOIN r ON m.case_no = r.case_no GROUP BY m.priority_details"""
