@@ -57,10 +57,13 @@ def reconcile_layer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pass or fail of the four count invariants between events, fact and mart."""
     events = read_table(spark, base_dir, "case_history")
     s = F.col("status")
+    # the three plain counts share one scan of the events; distinct cases need a shuffle
+    plain = events.agg(
+        F.count_if(s == F.lit(OPEN)).alias("open"), F.count_if(s == F.lit(CLOSED)).alias("closed"),
+        F.count(F.lit(1)).alias("events"),
+    ).select(F.expr("stack(3, 'open', open, 'closed', closed, 'events', events) AS (m, v)"))
     metrics = reduce(DataFrame.unionByName, [
-        events.agg(F.lit("open").alias("m"), F.count_if(s == F.lit(OPEN)).alias("v")),
-        events.agg(F.lit("closed").alias("m"), F.count_if(s == F.lit(CLOSED)).alias("v")),
-        events.agg(F.lit("events").alias("m"), F.count(F.lit(1)).alias("v")),
+        plain,
         events.agg(F.lit("cases").alias("m"), F.count_distinct("case_no").alias("v")),
         case_fact(spark, base_dir).agg(F.lit("fact").alias("m"), F.count(F.lit(1)).alias("v")),
         support_mart(spark, base_dir).agg(F.lit("mart").alias("m"), F.count(F.lit(1)).alias("v")),
