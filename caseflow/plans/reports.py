@@ -550,3 +550,24 @@ r AS (SELECT case_no, CAST(trunc(date_diff('microsecond', created, first_change)
 SELECT m.priority_details, CAST(count(*) AS BIGINT) AS cases, CAST(count(r.minutes) AS BIGINT) AS responded,
   CAST(median(r.minutes) AS DOUBLE) AS median_minutes
 FROM mart m LEFT JOIN r ON m.case_no = r.case_no GROUP BY m.priority_details"""
+
+
+def case_arrivals_by_weekday_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases created per ISO weekday (1 = Monday) and hour of day, with how many of them
+    are closed now: the arrival pattern a staffing plan follows.  Cases whose create
+    time is not a valid timestamp are left out.  One partial-then-final aggregate over
+    at most 168 groups."""
+    from caseflow.functions.timestamps import parse_timestamp
+
+    created = parse_timestamp("create_timestamp")
+    fact = case_fact(spark, base_dir).select(created.alias("created"), "status").where(F.col("created").isNotNull())
+    return fact.groupBy(
+        (F.weekday(F.col("created").cast("date")) + 1).alias("weekday"), F.hour("created").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("cases"), F.count_if(F.col("status") == CLOSED).alias("closed"))
+
+
+CASE_ARRIVALS_BY_WEEKDAY_HOUR_SQL = f"""WITH {sqlparts.FACT_CTES},
+c AS (SELECT {sqlparts.ts_sql('create_timestamp')} AS created, status FROM fact)
+SELECT CAST(isodow(created) AS INTEGER) AS weekday, CAST(hour(created) AS INTEGER) AS hour,
+  CAST(count(*) AS BIGINT) AS cases, CAST(count(*) FILTER (WHERE status = 'Closed') AS BIGINT) AS closed
+FROM c WHERE created IS NOT NULL GROUP BY ALL"""
