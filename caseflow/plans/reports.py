@@ -571,3 +571,25 @@ c AS (SELECT {sqlparts.ts_sql('create_timestamp')} AS created, status FROM fact)
 SELECT CAST(isodow(created) AS INTEGER) AS weekday, CAST(hour(created) AS INTEGER) AS hour,
   CAST(count(*) AS BIGINT) AS cases, CAST(count(*) FILTER (WHERE status = 'Closed') AS BIGINT) AS closed
 FROM c WHERE created IS NOT NULL GROUP BY ALL"""
+
+
+def survey_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses per scale question (Q1, Q2, Q3, Q5) and score, over every survey row as
+    delivered, with whether the score lies on the 1-10 scale; a missing score is its own
+    row (score NULL).  Shows how the scale is used and how much of it is out of range.
+
+    The four score columns are unpivoted in place (a generator, no shuffle) and counted
+    with a partial-then-final aggregate over at most a few hundred groups."""
+    surveys = read_table(spark, base_dir, "survey_history").select("q1", "q2", "q3", "q5")
+    long = surveys.unpivot([], ["q1", "q2", "q3", "q5"], "question", "score")
+    out = long.groupBy(F.upper("question").alias("question"), "score").agg(F.count(F.lit(1)).alias("responses"))
+    return out.withColumn("on_scale", F.col("score").between(1, 10))
+
+
+SURVEY_SCORE_DISTRIBUTION_SQL = """WITH l AS (
+  SELECT 'Q1' AS question, q1 AS score FROM survey_history UNION ALL
+  SELECT 'Q2', q2 FROM survey_history UNION ALL
+  SELECT 'Q3', q3 FROM survey_history UNION ALL
+  SELECT 'Q5', q5 FROM survey_history)
+SELECT question, score, CAST(count(*) AS BIGINT) AS responses, score BETWEEN 1 AND 10 AS on_scale
+FROM l GROUP BY question, score"""
