@@ -58,4 +58,7 @@ def cluster_settings(shuffle_partitions: int = 8000) -> dict:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # streaming state (dedup's seen events) kept in RocksDB off the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
