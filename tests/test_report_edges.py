@@ -1,7 +1,9 @@
-"""Response-time and management roll-up reports on hand-made tables.
+"""Response-time, management roll-up, arrival-pattern and score-distribution reports
+on hand-made tables.
 
 All rows are made up for the tests: dirty spellings of Open, changes dated before
-creation, timestamps with a T, a management cycle and an unknown employee."""
+creation, timestamps with a T, a management cycle, an unknown employee, and surveys
+of an unknown case with a score off the scale or missing."""
 
 import os
 
@@ -38,6 +40,8 @@ SURVEYS = [
     ("S-2", "4", "2024-03-02 09:00:00", 2, "N"),
     ("S-3", "8", "2024-03-02 09:00:00", 9, "Y"),
     ("S-4", "9", "2024-03-02 09:00:00", 9, "y"),
+    ("S-5", "99", "2024-03-02 09:00:00", 11, "Y"),
+    ("S-6", "99", "2024-03-02 09:00:00", None, "N"),
 ]
 
 # E1 reports to E0 (the top); E2 and E3 manage each other; E4's manager is not an employee.
@@ -78,3 +82,20 @@ def test_agent_resolution_chain(spark, base):
         # E2 sits in a cycle and E9 is not an employee
         None: (2, 2, 2.5, 1.0),
     }
+
+
+def test_case_arrivals_by_weekday_hour(spark, base):
+    got = {(r["weekday"], r["hour"]): (r["cases"], r["closed"])
+           for r in reports.case_arrivals_by_weekday_hour(spark, base).collect()}
+    # 2024-03-01 was a Friday; case 5 has no valid create time; case 7's deciding
+    # (Closed) event was created at 10:00
+    assert got == {(5, 10): (9, 6)}
+
+
+def test_survey_score_distribution(spark, base):
+    got = {(r["question"], r["score"]): (r["responses"], r["on_scale"])
+           for r in reports.survey_score_distribution(spark, base).collect()}
+    assert got == {
+        ("Q1", 9): (3, True), ("Q1", 2): (1, True), ("Q1", 11): (1, False), ("Q1", None): (1, None),
+        ("Q2", 5): (6, True), ("Q3", 5): (6, True), ("Q5", 5): (6, True),
+    }
