@@ -593,3 +593,26 @@ SURVEY_SCORE_DISTRIBUTION_SQL = """WITH l AS (
   SELECT 'Q5', q5 FROM survey_history)
 SELECT question, score, CAST(count(*) AS BIGINT) AS responses, score BETWEEN 1 AND 10 AS on_scale
 FROM l GROUP BY question, score"""
+
+
+def channel_resolution_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed cases, exact median and exact 90th percentile (linear interpolation) of
+    whole hours to close per communication channel and priority label.
+
+    Both percentiles come from one value-count map per group, merged across partitions,
+    so memory follows the distinct hour values of a group, not its rows."""
+    mart = support_mart(spark, base_dir).where(F.col("hours_to_close").isNotNull())
+    out = mart.groupBy("communication_mode", "priority_details").agg(
+        F.count(F.lit(1)).alias("closed_cases"),
+        F.percentile("hours_to_close", [0.5, 0.9]).alias("_p"),
+    )
+    return out.select("communication_mode", "priority_details", "closed_cases",
+                      F.col("_p")[0].cast("double").alias("median_hours"),
+                      F.col("_p")[1].cast("double").alias("p90_hours"))
+
+
+CHANNEL_RESOLUTION_HOURS_SQL = f"""WITH {sqlparts.MART_CTES}
+SELECT communication_mode, priority_details, CAST(count(*) AS BIGINT) AS closed_cases,
+  CAST(quantile_cont(hours_to_close, 0.5) AS DOUBLE) AS median_hours,
+  CAST(quantile_cont(hours_to_close, 0.9) AS DOUBLE) AS p90_hours
+FROM mart WHERE hours_to_close IS NOT NULL GROUP BY communication_mode, priority_details"""
