@@ -616,3 +616,23 @@ SELECT communication_mode, priority_details, CAST(count(*) AS BIGINT) AS closed_
   CAST(quantile_cont(hours_to_close, 0.5) AS DOUBLE) AS median_hours,
   CAST(quantile_cont(hours_to_close, 0.9) AS DOUBLE) AS p90_hours
 FROM mart WHERE hours_to_close IS NOT NULL GROUP BY communication_mode, priority_details"""
+
+
+def monthly_satisfaction_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per close month (its first day and the calendar's month name): closed cases with an
+    answered overall-satisfaction question (Q4 labelled Positive or Negative), how many
+    were Positive, and that share.  Cases without a close date are left out."""
+    mart = support_mart(spark, base_dir).where(
+        (F.col("status") == CLOSED) & F.col("case_close_date").isNotNull()
+        & F.col("Overall_Feedback").isin(NEGATIVE, POSITIVE))
+    out = mart.groupBy(F.trunc("case_close_date", "month").alias("month_start"), "case_close_month").agg(
+        F.count(F.lit(1)).alias("answered"), F.count_if(F.col("Overall_Feedback") == POSITIVE).alias("positive"))
+    return out.withColumn("positive_share", F.col("positive").cast("double") / F.col("answered"))
+
+
+MONTHLY_SATISFACTION_TREND_SQL = f"""WITH {sqlparts.MART_CTES}
+SELECT CAST(date_trunc('month', case_close_date) AS DATE) AS month_start, case_close_month,
+  CAST(count(*) AS BIGINT) AS answered, CAST(count(*) FILTER (WHERE Overall_Feedback = 'Positive') AS BIGINT) AS positive,
+  count(*) FILTER (WHERE Overall_Feedback = 'Positive') / count(*) AS positive_share
+FROM mart WHERE status = 'Closed' AND case_close_date IS NOT NULL AND Overall_Feedback IN ('Negative', 'Positive')
+GROUP BY ALL"""
