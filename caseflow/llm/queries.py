@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import scratch_path
-from caseflow.llm import bpe, decontamination, language_id, near_duplicates, pii, secrets, top_k, url_filter, warc
+from caseflow.llm import bpe, decontamination, language_id, licenses, near_duplicates, pii, secrets, top_k, url_filter, warc
 from caseflow.llm.staging import staged
 from caseflow.sources.tables import read_table
 
@@ -47,6 +47,15 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, base, "pages"), URL_RULES)
 
 
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's licence families, and where its notices stand."""
+    found = licenses.find_licenses(read_table(spark, base, "documents"))
+    notices = F.transform("notices", lambda n: F.concat_ws(":", n["family"], n["start"], n["end"]))
+    return found.select(
+        "doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), F.array_join(notices, ",").alias("spans"),
+        F.array_max("notices.score").alias("score"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of each document, learned from the labelled documents that aren't held out."""
     documents = read_table(spark, base, "documents")

@@ -30,9 +30,14 @@ _BACK = np.cumprod(np.concatenate([[np.uint64(1)], np.full(_CHUNK, _INVERSE)]),
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word, in order; the work arrays hold one piece of the text at a time."""
-    data = text.encode("utf-8", "surrogatepass").lower()
-    found, at = [], 0
+    """One 64-bit hash per word, in order."""
+    return placed_words(text.encode("utf-8", "surrogatepass"))[0]
+
+
+def placed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of UTF-8 text, and the byte where it starts; work arrays hold one piece at a time."""
+    data = data.lower()
+    found, places, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(data):
         end = min(at + _CHUNK, len(data))
         if end < len(data):  # cut behind the last white space, so that no word is split
@@ -41,9 +46,11 @@ def word_hashes(text: str) -> np.ndarray:
                 end = _end_of_word(data, end)
             else:
                 end = cut + 1
-        found.append(_hash_piece(np.frombuffer(data, np.uint8, end - at, at)))
+        hashes, starts = _hash_piece(np.frombuffer(data, np.uint8, end - at, at))
+        found.append(hashes)
+        places.append(starts + at)
         at = end
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    return np.concatenate(found), np.concatenate(places)
 
 
 def _end_of_word(data: bytes, at: int) -> int:
@@ -51,7 +58,7 @@ def _end_of_word(data: bytes, at: int) -> int:
     return min(stops, default=len(data))
 
 
-def _hash_piece(piece: np.ndarray) -> np.ndarray:
+def _hash_piece(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A word's hash is a polynomial over its bytes, taken from running sums over the whole piece."""
     space = np.concatenate([[True], _SPACE[piece], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
@@ -62,7 +69,7 @@ def _hash_piece(piece: np.ndarray) -> np.ndarray:
         back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(piece), _INVERSE)]), dtype=np.uint64)
     sums = np.zeros(len(piece) + 1, np.uint64)
     np.cumsum(_BYTE[piece] * power[: len(piece)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * back[starts])
+    return mix((sums[ends] - sums[starts]) * back[starts]), starts
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
