@@ -10,20 +10,26 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A space before a character that isn't white space always begins a word, so what lies between is split once.
+_CUT = re.compile(r" (?=\S)")
+
 # Texts are taken together until they hold so many characters; a longer text is taken alone.
-SHARE_CHARS = 1 << 24
+SHARE_CHARS = 1 << 22
 # Distinct words whose tokens a worker remembers between shares.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -70,13 +76,24 @@ class Vocabulary:
         """Each text's token ids."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        known, split = self.known, regex.compile(PATTERN)
-        first = len(known)
-        places = [np.fromiter(map(known.__getitem__, split.findall(text)), np.int64) for text in texts]
+        known, first = self.known, len(self.known)
+        places = []
+        for text in texts:
+            head, *rest = _CUT.split(text)
+            # a head stands alone, the rest had a space before them
+            places.append(np.fromiter(map(known.__getitem__, [(head,), *rest]), np.int64, len(rest) + 1))
         if len(known) > first:
-            ids, ends = replay_merges(self, [w.encode("utf-8", "replace") for w in list(known)[first:]])
-            self.word_ends = np.concatenate([self.word_ends, ends + len(self.word_ids)])
-            self.word_ids = np.concatenate([self.word_ids, ids])
+            new = [c[0] if isinstance(c, tuple) else f" {c}" for c in islice(known, first, None)]
+            split = regex.compile(PATTERN)
+            words = [split.findall(chunk) for chunk in new]
+            distinct: defaultdict[str, int] = defaultdict()
+            distinct.default_factory = distinct.__len__
+            at = np.array([distinct[w] for each in words for w in each], np.int64)
+            ids, ends = replay_merges(self, [w.encode("utf-8", "replace") for w in distinct])
+            size = np.diff(ends, prepend=0)
+            last = np.cumsum([len(each) for each in words])
+            self.word_ends = np.concatenate([self.word_ends, np.append(0, np.cumsum(size[at]))[last] + len(self.word_ids)])
+            self.word_ids = np.concatenate([self.word_ids, _gather(ids, (ends - size)[at], size[at])])
         return [_gather(self.word_ids, self.word_ends[p], self.word_ends[p + 1] - self.word_ends[p]) for p in places]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -92,7 +109,14 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
 def _distinct(positions: np.ndarray) -> np.ndarray:
     """In order, each once."""
     positions = np.sort(positions)
-    return positions[np.diff(positions, prepend=-1) > 0]
+    return positions[_changes(positions)]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
 
 
 def replay_merges(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +140,8 @@ def replay_merges(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarra
         rank[paired] = found
         order = np.argsort(found, kind="stable")
         found, paired = found[order], paired[order]
-        cuts = np.flatnonzero(np.diff(found, prepend=-1))
-        for r, start, end in zip(found[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(found)]):
+        cuts = np.flatnonzero(_changes(found)).tolist()
+        for r, start, end in zip(found[cuts].tolist(), cuts, [*cuts[1:], len(found)]):
             if r != _NONE:
                 if r not in index:
                     index[r] = []
@@ -133,9 +157,11 @@ def replay_merges(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarra
         if not len(at):
             continue
         if vocabulary.early[merged]:  # what it makes may merge before its next occurrence in the word
-            first = np.diff(word[at], prepend=-1) > 0
+            first = _changes(word[at])
+        elif not (touching := at[1:] == after[at[:-1]]).any():
+            first = np.ones(len(at), bool)
         else:  # of overlapping pairs, every other one from the left
-            run = np.flatnonzero(np.append(True, at[1:] != after[at[:-1]]))
+            run = np.flatnonzero(np.append(True, ~touching))
             first = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
         if not first.all():
             index[merged] = [at[~first]]
@@ -174,47 +200,49 @@ def _shares(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def encode(documents: DataFrame, ranks: bytes, column: str = "text") -> DataFrame:
-    """The documents with `token_ids` added, in place of a column of that name.
+def encode(documents: DataFrame, ranks: bytes, column: str = "text", decoded: bool = False) -> DataFrame:
+    """The documents with `token_ids` in place of their text, and of any column of that name.
 
     `ranks` is a rank file's content, some megabytes at most, which is broadcast.  Null and empty texts have no
-    tokens.  Special tokens are ordinary text.
+    tokens.  Special tokens are ordinary text.  `decoded` adds the bytes that the ids spell, to check a round trip
+    without sending the tokens to a second task.
     """
-    return _add(documents, ranks, column, "token_ids", "array<int>", _encode_column)
 
+    def convert(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[list[pa.Array]]:
+        for start, end in _shares(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), SHARE_CHARS):
+            ids = vocabulary.encode([t or "" for t in texts[start:end].to_pylist()])
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            made = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))]
+            yield [*made, pa.array(map(vocabulary.decode, ids), pa.binary())] if decoded else made
 
-def decode(encoded: DataFrame, ranks: bytes, column: str = "token_ids") -> DataFrame:
-    """The rows with `decoded` added: the bytes that the ids spell, empty for null."""
-    return _add(encoded, ranks, column, "decoded", "binary", _decode_column)
+    return _add(documents, ranks, column, {"token_ids": "array<int>"} | ({"decoded": "binary"} if decoded else {}), convert)
 
 
-def _encode_column(vocabulary: Vocabulary, column: pa.Array) -> Iterator[pa.Array]:
-    texts = [t or "" for t in column.to_pylist()]
-    for start, end in _shares([len(t) for t in texts], SHARE_CHARS):
-        ids = vocabulary.encode(texts[start:end])
-        ends = np.cumsum([0, *map(len, ids)])
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+def decode(encoded: DataFrame, ranks: bytes, column: str = "token_ids") -> DataFrame:
+    """The rows with `decoded` added: the bytes that the ids spell, empty for null."""
 
+    def convert(vocabulary: Vocabulary, rows: pa.Array) -> Iterator[list[pa.Array]]:
+        for start, end in _shares(pc.fill_null(pc.list_value_length(rows), 0).to_pylist(), SHARE_CHARS):
+            ids = (x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in rows[start:end])
+            yield [pa.array(map(vocabulary.decode, ids), pa.binary())]
 
-def _decode_column(vocabulary: Vocabulary, column: pa.Array) -> Iterator[pa.Array]:
-    for start, end in _shares([len(x) if x.is_valid else 0 for x in column], SHARE_CHARS):
-        ids = [x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32) for x in column[start:end]]
-        yield pa.array([vocabulary.decode(x) for x in ids], pa.binary())
+    return _add(encoded, ranks, column, {"decoded": "binary"}, convert)
 
 
-def _add(frame: DataFrame, ranks: bytes, column: str, name: str, kind: str, convert) -> DataFrame:
+def _add(frame: DataFrame, ranks: bytes, column: str, added: dict[str, str], convert) -> DataFrame:
     shared = frame.sparkSession.sparkContext.broadcast(ranks)
-    kept = [c for c in frame.columns if c != name]
-    source = frame.select(*kept, frame[column].alias("_source"))
+    replaced = {*added, *([column] if "token_ids" in added else [])}
+    kept = [c for c in frame.columns if c not in replaced]
+    source = frame.select(*dict.fromkeys([*kept, column]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
             at = 0
-            for made in convert(vocabulary, batch["_source"]):
-                part = batch.slice(at, len(made))
-                at += len(made)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], [*kept, name])
+            for made in convert(vocabulary, batch[column]):
+                part = batch.slice(at, len(made[0]))
+                at += len(part)
+                yield pa.RecordBatch.from_arrays([*part.select(kept).columns, *made], [*kept, *added])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.select(*kept).schema)
-    return source.mapInArrow(run, f"{fields}, {name} {kind}")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in frame.select(*kept).schema]
+    return source.mapInArrow(run, ", ".join([*fields, *(f"{name} {kind}" for name, kind in added.items())]))

@@ -91,9 +91,8 @@ def document_pii(spark: SparkSession, base: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Byte-level BPE of each document and back: the number of tokens, and digests of the ids and the decoded text."""
-    ranks = read_ranks()
-    encoded = bpe.encode(read_table(spark, base, "documents").select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode(encoded, ranks).select(
+    documents = read_table(spark, base, "documents")
+    return bpe.encode(documents.select("doc_id", "text"), read_ranks(), decoded=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

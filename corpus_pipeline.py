@@ -49,7 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each text by its byte-level BPE token ids."""
-    return bpe.encode(docs, read_ranks()).drop("text").withColumn("n_tokens", F.size("token_ids"))
+    return bpe.encode(docs, read_ranks()).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
