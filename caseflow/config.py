@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         # named for the session after the context started: apply it so checkpoint() works
         sc.setCheckpointDir(named)
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
+    if sc.master.startswith("local-cluster") or not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for streaming state and staged tables")
     local = tempfile.mkdtemp(prefix="caseflow-")
     sc.setCheckpointDir(local)

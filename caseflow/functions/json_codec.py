@@ -32,7 +32,10 @@ def single_json_value(v) -> Column:
     v = _col(v)
     as_element = F.json_array_length(F.concat(F.lit("["), v, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"k":'), v, F.lit("}")))
-    return F.coalesce((as_element == 1) & as_member.isNotNull(), F.lit(False))
+    # Spark's parser also takes 'text' for a string; valid JSON has no apostrophe outside "..."
+    outside = F.regexp_replace(v, r'"(?:[^"\\]|\\.)*+"', "")
+    quoted = F.contains(v, F.lit("'")) & F.contains(outside, F.lit("'"))
+    return F.coalesce((as_element == 1) & as_member.isNotNull() & ~quoted, F.lit(False))
 
 
 def single_json_object(v) -> Column:

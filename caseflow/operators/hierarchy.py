@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def reporting_chain(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reporting_chain(employees: DataFrame) -> DataFrame:
     """emp_key, depth (links followed to the top) and top_key for every employee."""
     emp = employees.groupBy("emp_key").agg(F.min("manager").alias("manager"))
     keys = emp.select(F.col("emp_key").alias("m_key"), F.lit(True).alias("m_exists"))
@@ -31,7 +31,7 @@ def reporting_chain(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).checkpoint()
     remaining = state.where(~F.col("done")).count()
     rounds = 0
-    while remaining > 0 and rounds < max_rounds:
+    while remaining > 0:
         rounds += 1
         other = state.select(
             F.col("emp_key").alias("o_key"), F.col("top").alias("o_top"),

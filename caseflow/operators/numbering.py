@@ -10,6 +10,8 @@ group, give every range the total of the same group in earlier ranges.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.config import checkpoint_root
+
 
 def running_totals(df: DataFrame, order: list[Column], sums: dict, group: list[str] | None = None,
                    num_ranges: int | None = None) -> DataFrame:
@@ -19,7 +21,9 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict, group: list[s
     group = group or []
     keys = [F.col(g) for g in group] + list(order)
     ranged = df.repartitionByRange(num_ranges, *keys) if num_ranges else df.repartitionByRange(*keys)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    # both readers below must see the same ranges, which a second sampling would not give
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                               Window.currentRow)
     local = ranged.select("*", *[F.sum(src).over(local_w).alias(f"_l_{out}") for out, src in sums.items()])

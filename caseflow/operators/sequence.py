@@ -11,6 +11,8 @@ in the next range: a join against one row per (range, key).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.config import checkpoint_root
+
 
 def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str,
               num_ranges: int | None = None) -> DataFrame:
@@ -18,7 +20,9 @@ def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str,
     NULL first), or NULL for the key's last row.  ``order`` must be a total order."""
     cols = [F.col(key), *[F.col(c).asc_nulls_first() for c in order]]
     ranged = df.repartitionByRange(num_ranges, *cols) if num_ranges else df.repartitionByRange(*cols)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    # both readers below must see the same ranges, which a second sampling would not give
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_range", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.withColumn(out, F.lead(value).over(w)).withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
     # min over (order..., value) picks each (range, key)'s first row; struct order is NULL first

@@ -10,6 +10,7 @@ from caseflow.plans.messages import topic_to_case_store, topic_to_survey_store
 from caseflow.plans.warehouse import backfill_case_history, backfill_survey_history
 from caseflow.schemas import CASE_DAILY_COLUMNS, CASE_FIELDS, FACT_COLUMNS
 from caseflow.sinks import tables as sink
+from caseflow.sources.tables import read_existing
 
 
 def load_case_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,9 +68,8 @@ def run_load_case_daily(spark: SparkSession, live: DataFrame, table_path: str, s
     if not keep_history:
         sink.overwrite_partitions(live, table_path, "create_date", fmt)
         return
-    try:
-        current = spark.read.format(fmt).load(table_path)
-    except Exception:  # first load: nothing to carry over
+    current = read_existing(spark, table_path, fmt)
+    if current is None:  # first load: nothing to carry over
         sink.overwrite_partitions(live, table_path, "create_date", fmt)
         return
     # one value per calendar day in the load, so bounded by the days spanned, not by rows
@@ -92,6 +92,12 @@ def merge_fact_incrementally(spark: SparkSession, base_dir: str) -> DataFrame:
     return update_fact(existing, cases_h, surveys_h, load_case_daily(spark, base_dir), load_survey_daily(spark, base_dir))
 
 
+def _matching(rows: DataFrame, cases: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join on case_no; events without one are a case of their own."""
+    keys = cases.select(F.col("case_no").alias("_case"))
+    return rows.join(keys, F.col("case_no").eqNullSafe(F.col("_case")), how)
+
+
 def rebuild_affected(cases_h: DataFrame, surveys_h: DataFrame, cases_new: DataFrame,
                      surveys_new: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact rows of the affected cases rebuilt from all their events, affected case numbers).
@@ -100,12 +106,11 @@ def rebuild_affected(cases_h: DataFrame, surveys_h: DataFrame, cases_new: DataFr
     only the affected cases' history (semi-joins on case_no), so the work follows the
     size of the new data, not of the whole history.
     """
-    affected = (cases_new.select("case_no").unionByName(surveys_new.select("case_no"))
-                .where(F.col("case_no").isNotNull()).distinct())
+    affected = cases_new.select("case_no").unionByName(surveys_new.select("case_no")).distinct()
     cols_c = CASE_FIELDS + ["close_date", "create_date"]
     cols_s = ["survey_id", "case_no", "survey_timestamp", "q1", "q2", "q3", "q4", "q5", "survey_date"]
-    all_cases = cases_h.select(*cols_c).join(affected, "case_no", "left_semi").unionByName(cases_new.select(*cols_c))
-    all_surveys = surveys_h.select(*cols_s).join(affected, "case_no", "left_semi").unionByName(surveys_new.select(*cols_s))
+    all_cases = _matching(cases_h.select(*cols_c), affected, "left_semi").unionByName(cases_new.select(*cols_c))
+    all_surveys = _matching(surveys_h.select(*cols_s), affected, "left_semi").unionByName(surveys_new.select(*cols_s))
     rebuilt = case_ops.build_fact(all_cases.withColumn("row_insertion_dttm", F.lit(None)),
                                   all_surveys.withColumn("row_insertion_dttm", F.lit(None)))
     return rebuilt.select(*FACT_COLUMNS), affected
@@ -115,7 +120,7 @@ def update_fact(existing: DataFrame, cases_h: DataFrame, surveys_h: DataFrame,
                 cases_new: DataFrame, surveys_new: DataFrame) -> DataFrame:
     """Existing fact rows of unaffected cases, plus affected cases rebuilt from all their events."""
     rebuilt, affected = rebuild_affected(cases_h, surveys_h, cases_new, surveys_new)
-    kept = existing.join(affected, "case_no", "left_anti")
+    kept = _matching(existing, affected, "left_anti")
     return kept.select(*FACT_COLUMNS).unionByName(rebuilt)
 
 
@@ -129,7 +134,7 @@ def run_merge_fact(spark: SparkSession, fact_path: str, stage_path: str, cases_h
     """
     rebuilt, affected = rebuild_affected(cases_h, surveys_h, cases_new, surveys_new)
     current = spark.read.format(fmt).load(fact_path).select(*FACT_COLUMNS)
-    old_dates = current.join(affected, "case_no", "left_semi").select("case_create_date")
+    old_dates = _matching(current, affected, "left_semi").select("case_create_date")
     # one value per day, so bounded by the days spanned
     dates = [r[0] for r in old_dates.unionByName(rebuilt.select("case_create_date")).distinct().collect()]
     if not dates:
@@ -138,7 +143,7 @@ def run_merge_fact(spark: SparkSession, fact_path: str, stage_path: str, cases_h
     touched = F.col("case_create_date").isin(known) if known else F.lit(False)
     if len(known) < len(dates):
         touched = touched | F.col("case_create_date").isNull()
-    merged = current.where(touched).join(affected, "case_no", "left_anti").unionByName(rebuilt)
+    merged = _matching(current.where(touched), affected, "left_anti").unionByName(rebuilt)
     merged.write.mode("overwrite").format(fmt).save(stage_path)
     staged = spark.read.format(fmt).load(stage_path)
     still = {r[0] for r in staged.select("case_create_date").distinct().collect()}

@@ -217,22 +217,24 @@ _DIM_KEYS = {
     "dim_country": "upper(alpha_2)",
     "dim_question": "question_id",
 }
+_PAIRED = {"dim_category": ("category_key", "sub_category_key")}
 
 
 def duplicate_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimension keys, as the mart looks them up, that occur in more than one row."""
     parts = []
     for dim, key in _DIM_KEYS.items():
-        d = read_table(spark, base_dir, dim).selectExpr(f"{key} AS key_value").where("key_value IS NOT NULL")
-        parts.append(d.groupBy("key_value").agg(F.count(F.lit(1)).alias("copies"))
+        # a key of two columns is joined for display only: a|b + c isn't a + b|c
+        d = read_table(spark, base_dir, dim).withColumn("key_value", F.expr(key)).where("key_value IS NOT NULL")
+        parts.append(d.groupBy("key_value", *_PAIRED.get(dim, ())).agg(F.count(F.lit(1)).alias("copies"))
                      .where("copies > 1").select(F.lit(dim).alias("dimension"), "key_value", "copies"))
     return reduce(DataFrame.unionByName, parts)
 
 
 DUPLICATE_DIMENSION_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{dim}' AS dimension, k AS key_value, CAST(count(*) AS BIGINT) AS copies FROM "
-    f"(SELECT {key.replace('date_format(calendar_date, ' + chr(39) + 'yyyy-MM-dd' + chr(39) + ')', 'strftime(calendar_date, ' + chr(39) + '%Y-%m-%d' + chr(39) + ')')} AS k FROM {dim}) "
-    f"WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1"
+    f"(SELECT {key.replace('date_format(calendar_date, ' + chr(39) + 'yyyy-MM-dd' + chr(39) + ')', 'strftime(calendar_date, ' + chr(39) + '%Y-%m-%d' + chr(39) + ')')} AS k, * FROM {dim}) "
+    f"WHERE k IS NOT NULL GROUP BY {', '.join(('k', *_PAIRED.get(dim, ())))} HAVING count(*) > 1"
     for dim, key in _DIM_KEYS.items())
 
 

@@ -195,30 +195,15 @@ SELECT emp_key, CASE WHEN cyc THEN NULL ELSE CAST(depth AS INTEGER) END AS depth
        CASE WHEN cyc THEN NULL ELSE top_key END AS top_key FROM last"""
 
 
-# Below this estimate a day's distinct cases are counted exactly (see below).
-EXACT_BELOW = 2000
-
-
-def approx_distinct_cases_per_day(spark: SparkSession, base_dir: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct cases per create date: a HyperLogLog++ sketch (1% relative
-    standard error) per day, made exact for days whose estimate is small.
-
-    Spark's sketch has no sparse mode, so for a handful of cases one register
-    collision is already a large relative error; those days hold few rows, so an
-    exact distinct count over just their rows is cheap.  Large days keep the sketch.
-    """
+def approx_distinct_cases_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct cases per create date, by one HyperLogLog sketch per day (2**14 registers,
+    under 1% relative standard error; a day of few cases is counted almost exactly)."""
     from caseflow.functions.timestamps import date_prefix
 
     rows = read_table(spark, base_dir, "case_history").select(
         date_prefix("create_timestamp").alias("create_date"), "case_no")
-    est = rows.groupBy("create_date").agg(F.approx_count_distinct("case_no", rsd=0.01).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("create_date")
-    # one row per small day, so bounded by the calendar span
-    exact = (rows.join(bounded(spark, small), rows["create_date"].eqNullSafe(small["create_date"]), "left_semi")
-             .where(F.col("case_no").isNotNull()).distinct()
-             .groupBy("create_date").agg(F.count(F.lit(1)).alias("exact")))
-    return est.join(exact, est["create_date"].eqNullSafe(exact["create_date"]), "left").select(
-        est["create_date"], F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_cases"))
+    sketch = F.hll_sketch_agg("case_no", F.lit(14))
+    return rows.groupBy("create_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_cases"))
 
 
 def approx_hours_to_close_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseflow.sources.tables import read_existing
+
 STATE_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
     T.StructField("mark", T.LongType()),
@@ -18,9 +20,8 @@ STATE_SCHEMA = T.StructType([
 
 def read_feed_state(spark: SparkSession, path: str, feed: str) -> tuple[int, int]:
     """(mark, next_key) of a feed; (0, 0) before its first run."""
-    try:
-        df = spark.read.schema(STATE_SCHEMA).parquet(path)
-    except Exception:  # the table does not exist yet
+    df = read_existing(spark, path, schema=STATE_SCHEMA)
+    if df is None:
         return 0, 0
     row = (df.where(F.col("feed") == feed).orderBy(F.col("written_at").desc(), F.col("mark").desc()).limit(1).collect())
     return (int(row[0]["mark"]), int(row[0]["next_key"])) if row else (0, 0)

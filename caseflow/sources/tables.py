@@ -1,5 +1,6 @@
 """Source tables stored as one Parquet dataset per table under a base folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,6 +14,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_existing(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+    """The table at a path, or None if there is nothing at that path yet.  Any other error is raised:
+    a table that cannot be read must not be taken for a new one."""
+    reader = spark.read.format(fmt)
+    try:
+        return (reader.schema(schema) if schema is not None else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a table registered in the session catalog."""
     return spark.read.table(name)

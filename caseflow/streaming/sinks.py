@@ -30,10 +30,10 @@ def append_snapshots(path: str, fmt: str = "parquet"):
     return write
 
 
-def console(max_rows: int = 10_000):
-    """Print the complete result, untruncated, up to ``max_rows`` rows (the operator's view)."""
+def console():
+    """Print the complete result, untruncated (the operator's view); a KPI result has few groups."""
     def write(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- KPI batch {batch_id} --------")
-        batch.show(max_rows, truncate=False)
+        batch.show(max(1, batch.count()), truncate=False)
 
     return write

@@ -20,8 +20,7 @@ def test_distinct_cases_per_day_within_five_percent(spark, odd, sf001):
 
 
 def test_sketch_path_within_five_percent(spark, sf001):
-    # every day above the exact threshold: only the sketch answers
-    approx = reports.approx_distinct_cases_per_day(spark, sf001, exact_below=0)
+    approx = reports.approx_distinct_cases_per_day(spark, sf001)
     exact = spark.read.parquet(f"{sf001}/case_history.parquet").groupBy(
         date_prefix("create_timestamp").alias("d")).agg(F.count_distinct("case_no").alias("exact"))
     j = approx.join(exact, approx["create_date"].eqNullSafe(exact["d"]))
