@@ -65,7 +65,7 @@ def _words(text: str) -> np.ndarray:
     return placed_words(text.encode().translate(_MARKS))[0]
 
 
-def train(unknown: list[str], seed: int = 0, rounds: int = 300) -> Model:
+def train(unknown: list[str], seed: int = 0, rounds: int = 100) -> Model:
     """Fits the classifier to notices made from the templates, and to paragraphs without a licence."""
     draw = random.Random(seed)
     families = [*TEMPLATES, UNKNOWN]
@@ -73,23 +73,23 @@ def train(unknown: list[str], seed: int = 0, rounds: int = 300) -> Model:
     rows += [(len(TEMPLATES), text) for text in [*_OTHERWISE * 6, *unknown] if text.strip()]
     draw.shuffle(rows)
     made = [(k, words) for k, text in rows if len(words := _words(text)[:_PIECE_WORDS])]
-    target = np.eye(len(families))[[k for k, _ in made]]
+    target = np.eye(len(families), dtype=np.float32)[[k for k, _ in made]]
     features = [np.concatenate(_features(words)) for _, words in made]
     size = np.array([len(f) for f in features])
     row, feature = np.repeat(np.arange(len(made)), size), np.concatenate(features)
-    value = np.repeat(1 / np.sqrt([len(words) for _, words in made]), size)[:, None]
+    value = np.repeat(1 / np.sqrt([len(words) for _, words in made]), size).astype(np.float32)[:, None]
     used, column = np.unique(feature, return_inverse=True)
     by_column = np.argsort(column, kind="stable")
     row_starts, column_starts = np.cumsum(size) - size, np.searchsorted(column[by_column], np.arange(len(used)))
     learn = (np.arange(len(made)) % 4 > 0)[:, None]
-    fitted = np.zeros((len(used), len(families)))
+    fitted = np.zeros((len(used), len(families)), np.float32)
 
     def scores() -> np.ndarray:
         return np.add.reduceat(fitted[column] * value, row_starts)
 
     for _ in range(rounds):
-        error = (_softmax(scores()) - target) * learn / learn.sum()
-        fitted -= 4.0 * (np.add.reduceat((error[row] * value)[by_column], column_starts) + 1e-5 * fitted)
+        error = (_softmax(scores()) - target) * (learn / np.float32(learn.sum()))
+        fitted -= 8.0 * (np.add.reduceat((error[row] * value)[by_column], column_starts) + 1e-5 * fitted)
     # calibration: the temperature under which the other quarter is likeliest
     unseen = ~learn[:, 0]
     heat = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda t: -np.log((_softmax(scores()[unseen] / t) * target[unseen]).sum(axis=1) + 1e-9).mean())
