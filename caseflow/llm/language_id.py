@@ -80,7 +80,8 @@ def predictor(spark: SparkSession, model: Model):
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([predict(shared.value, text) for text in texts], columns=["lang_pred", "score"])
 
-    return predicted
+    # a filter on the result would otherwise run it a second time, in a worker of its own
+    return predicted.asNondeterministic()
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
