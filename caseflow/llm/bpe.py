@@ -27,9 +27,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _CUT = re.compile(r" (?=\S)")
 
 # Texts are taken together until they hold so many characters; a longer text is taken alone.
-SHARE_CHARS = 1 << 22
+SHARE_CHARS = 1 << 21
 # Distinct words whose tokens a worker remembers between shares.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 _NONE = np.iinfo(np.int32).max
 
 
