@@ -55,7 +55,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     sets = checkpointed(sets.join(named, ["doc_id", "set_a", "set_b"]).groupBy("doc_id").agg(F.first("shingles").alias("shingles")))
     differences = checkpointed(_differences(hubs, sets, percent))
     links = differences.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
-    grouped = connected_components(links.union(_stray_links(differences, percent)))
+    # kept first, so that no task needs a Python worker for these and another for the components
+    strays = checkpointed(_stray_links(differences, percent))
+    grouped = connected_components(links.union(strays))
     named = classes.drop("bands").join(grouped, classes["class_id"] == grouped["node"], "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "class_id").alias("found"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
