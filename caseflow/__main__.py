@@ -1,6 +1,7 @@
 """Command-line entry for the batch and streaming jobs.
 
     python -m caseflow backfill   --base BASE --warehouse WH
+    python -m caseflow dimensions --base BASE --warehouse WH
     python -m caseflow fact       --base BASE --warehouse WH
     python -m caseflow mart       --base BASE --warehouse WH
     python -m caseflow reconcile  --base BASE --warehouse WH
@@ -24,7 +25,7 @@ def _path(wh: str, name: str) -> str:
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="caseflow")
-    ap.add_argument("job", choices=["backfill", "fact", "mart", "reconcile", "live-kpis", "report"])
+    ap.add_argument("job", choices=["backfill", "dimensions", "fact", "mart", "reconcile", "live-kpis", "report"])
     ap.add_argument("name", nargs="?", help="report function name (plans.* module attribute) for 'report'")
     ap.add_argument("--base", required=True)
     ap.add_argument("--warehouse")
@@ -39,6 +40,9 @@ def main(argv=None) -> None:
     if args.job == "backfill":
         warehouse.run_backfill_cases(spark, args.base, _path(wh, "stage_case"), _path(wh, "case_daily"))
         warehouse.run_backfill_surveys(spark, args.base, _path(wh, "stage_survey"), _path(wh, "survey_daily"))
+    elif args.job == "dimensions":
+        for name, source in warehouse.dimensions(spark, args.base).items():
+            warehouse.run_load_dimension(source, _path(wh, name))
     elif args.job == "fact":
         warehouse.run_build_fact(warehouse.build_case_survey_fact(spark, args.base), _path(wh, "case_fact"))
     elif args.job == "mart":

@@ -220,3 +220,14 @@ def test_command_line_runs_a_job_and_a_report(spark, sf0001, scratch):
     assert spark.read.orc(os.path.join(scratch, "case_fact")).count() == warehouse.build_case_survey_fact(
         spark, sf0001).count()
     assert spark.read.parquet(os.path.join(scratch, "counts")).count() == 1
+
+
+def test_command_line_loads_every_dimension(spark, sf0001, scratch):
+    from caseflow.__main__ import main
+    from caseflow.plans.warehouse import dimensions
+
+    main(["dimensions", "--base", sf0001, "--warehouse", scratch])
+    for name, source in dimensions(spark, sf0001).items():
+        loaded = spark.read.orc(f"{scratch}/{name}")
+        assert loaded.columns == [*source.columns, "row_insertion_dttm"]
+        assert loaded.count() == source.count()
