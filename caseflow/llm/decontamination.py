@@ -1,8 +1,9 @@
 """Benchmark items in documents, found by their templates.
 
 Numbers, units and names become typed placeholders, so that a question asked again with other values has the same
-template.  Windows of template words are hash-joined between items and documents.  What stands in the slots must be
-consistent: within one occurrence, a value of the item has one counterpart in the document wherever it appears.
+template.  Windows of words and of template words are hash-joined between items and documents.  What stands in
+the slots must be consistent: within one occurrence, a value of the item has one counterpart in the document wherever it
+appears.
 All of it is built-in Spark functions.
 """
 
@@ -26,63 +27,75 @@ _STRIDE = 4
 
 def words(text: Column) -> Column:
     """The words of a text in lower case, without punctuation."""
-    return F.split(F.lower(F.translate(text, _PUNCTUATION, "")), r"\s+")
+    return _split(F.translate(text, NUMBER + UNIT + NAME, "***"))
 
 
 def template(text: Column) -> Column:
     """The same words, with placeholders for numbers, units behind a number and names inside a sentence."""
     marked = F.regexp_replace(F.translate(text, NUMBER + UNIT + NAME, "***"), r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     marked = F.regexp_replace(marked, rf"({NUMBER}\s?)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}")
-    return words(F.regexp_replace(marked, rf"\p{{Lu}}(?<=[\p{{Ll}}{NUMBER}{UNIT},;]\s.)[\p{{L}}'-]*", NAME))
+    return _split(F.regexp_replace(marked, rf"\p{{Lu}}(?<=[\p{{Ll}}{NUMBER}{UNIT},;]\s.)[\p{{L}}'-]*", NAME))
 
 
-def _windows(width: int, stride: int) -> Column:
-    """Position (from 1) and hash of each window of `template`; none for a text of fewer words."""
-    last = F.size("template") - width + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("template", at, width)).alias("key")))
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.translate(text, _PUNCTUATION, "")), r"\s+"), "")
+
+
+def _windows(width: int | Column, stride: int = 1, typed: bool = True) -> Column:
+    """Position (from 1), width and hash of each window of `plain` and, if `typed`, of `template` where that differs."""
+    last = F.size("plain") - width + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    size = width if isinstance(width, Column) else F.lit(width)
+
+    def hashed(places: Column, side: str) -> Column:
+        return F.transform(places, lambda at: F.struct(at.alias("at"), size.alias("width"), F.xxhash64(F.slice(side, at, size)).alias("key")))
+
+    differ = F.filter(starts, lambda at: F.slice("plain", at, size) != F.slice("template", at, size))
+    return F.concat(hashed(starts, "plain"), hashed(differ, "template")) if typed else hashed(starts, "plain")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8) -> DataFrame:
     """doc_id, item_id, n_windows, n_found and changed, for each document that holds `share` of an item's windows or more.
 
-    `changed` says that the document gives the item's slots other values.  Items and documents of fewer than `width`
-    words, and rows with a null id or text, are never reported.  Rows that repeat a doc_id count as one document.
+    `changed` says that the document gives the item's slots other values.  An item of fewer than `width` words is one
+    window of its own length and found by its own words only, as so short a template fits unrelated text.  Items
+    without words, and rows with a null id or text, are never reported.  Rows that repeat a doc_id count as one document.
     """
+    both = template(F.col("text")).alias("template"), words(F.col("text")).alias("plain")
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    items = benchmark.where("item_id is not null and text is not null").select(
-        "item_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("plain"))
-    items = items.where(F.size("template") >= width).withColumn("n_windows", F.size("template") - width + 1)
-    item_windows = staged(items.select("item_id", "n_windows", "plain", "template", F.explode(_windows(width, 1)).alias("w")).select(
-        "item_id", "n_windows", F.col("w")["at"].alias("item_at"), F.col("w")["key"].alias("key"), *_slices("w", "item", width)), "item-windows")
-
-    # An item that counts has an unbroken run of windows at least as long as the stride.
-    shortest = item_windows.agg(F.min("n_windows")).first()[0] or 1
-    stride = max(1, min(_STRIDE, int(share * shortest)))
-    seeds = texts.select("doc_id", template(F.col("text")).alias("template")).select(
-        "doc_id", F.explode(F.transform(_windows(width, stride), lambda w: w["key"])).alias("key"))
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", *both).where(F.size("plain") > 0)
+    long = F.size("plain") >= width
+    windows = F.explode(F.when(long, _windows(width)).otherwise(_windows(F.size("plain"), typed=False))).alias("w")
+    item_windows = staged(items.select("item_id", F.greatest(F.size("plain") - width + 1, F.lit(1)).alias("n_windows"), "plain", "template", windows).select(
+        "item_id", "n_windows", F.col("w")["width"].alias("width"), F.col("w")["at"].alias("item_at"), F.col("w")["key"].alias("key"),
+        _slice("plain").alias("item_plain"), _slice("template").alias("item_template")), "item-windows")
+
+    # What an item may lack cuts the windows found into runs; the longest of them is at least as long as the stride.
+    needed = F.ceil(F.lit(share) * F.col("n_windows"))
+    run = F.ceil(needed / (F.col("n_windows") - needed + 1))
+    strides = {r["width"]: max(1, min(_STRIDE, r["run"])) for r in item_windows.groupBy("width").agg(F.min(run).alias("run")).collect()} or {width: 1}
+    seeds = texts.select("doc_id", *both).select("doc_id", F.explode(F.concat(
+        *(F.transform(_windows(w, stride, typed=w == width), lambda x: x["key"]) for w, stride in strides.items()))).alias("key"))
     candidates = staged(seeds.join(item_windows.select("key").distinct(), "key", "left_semi").select("doc_id").distinct(), "candidates")
 
-    read = texts.join(candidates, "doc_id", "left_semi").select(
-        "doc_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("plain"))
-    read = read.select("doc_id", "template", "plain", F.explode(_windows(width, 1)).alias("w")).select(
-        "doc_id", F.col("w")["at"].alias("at"), F.col("w")["key"].alias("key"), *_slices("w", "doc", width))
+    read = texts.join(candidates, "doc_id", "left_semi").select("doc_id", *both)
+    read = read.select("doc_id", "plain", F.explode(F.concat(*(_windows(w, typed=w == width) for w in strides))).alias("w")).select(
+        "doc_id", F.col("w")["at"].alias("at"), F.col("w")["key"].alias("key"), _slice("plain").alias("doc_plain"))
     slot = F.zip_with("item_plain", "doc_plain", lambda a, b: F.struct(a.alias("asked"), b.alias("given")))
     slots = F.filter(slot, lambda pair, k: F.get("item_template", k).rlike(f"[{NUMBER}{UNIT}{NAME}]"))
     # one occurrence of an item: matches at the same distance
     occurrences = read.join(item_windows, "key").groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     asked = F.array_distinct(F.transform("slots", lambda s: s["asked"]))
-    consistent = occurrences.where(F.size("slots") == F.size(asked))
-    return consistent.select(
-        "doc_id", "item_id", "n_windows", F.exists("slots", lambda s: s["asked"] != s["given"]).alias("changed"), F.explode("found").alias("item_at"),
+    consistent = F.size("slots") == F.size(asked)
+    return occurrences.select(
+        "doc_id", "item_id", "n_windows", (consistent & F.exists("slots", lambda s: s["asked"] != s["given"])).alias("changed"),
+        F.explode(F.when(consistent, F.col("found"))).alias("item_at"),
     ).groupBy("doc_id", "item_id", "n_windows").agg(
         F.count_distinct("item_at").cast("int").alias("n_found"), F.max("changed").alias("changed"),
     ).where(F.col("n_found") >= share * F.col("n_windows"))
 
 
-def _slices(window: str, side: str, width: int) -> list[Column]:
-    """What a window's words are in the text and, for an item, in its template."""
-    at = F.col(window)["at"]
-    both = {"plain": F.slice("plain", at, width), "template": F.slice("template", at, width)}
-    return [both[c].alias(f"{side}_{c}") for c in (("plain", "template") if side == "item" else ("plain",))]
+def _slice(side: str) -> Column:
+    """The words of a text, or of its template, in the window `w`."""
+    return F.slice(side, F.col("w")["at"], F.col("w")["width"])

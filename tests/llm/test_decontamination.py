@@ -23,11 +23,17 @@ def test_other_values_are_caught_if_consistent(spark, texts):
     assert find(spark, texts, rows, [(7, ITEM)]) == {(1, 7): False, (2, 7): True}
 
 
+def test_names_short_items_and_letter_case(spark, texts):
+    item, short = "What is the capital of France?", " Who wrote Hamlet? "
+    rows = [(1, f"he asked {item}"), (2, item.upper()), (3, ITEM.lower()), (4, f"so, {short.lower()} he said"), (5, "Who wrote Emma?"), (6, "Hamlet")]
+    assert find(spark, texts, rows, [(7, item), (8, ITEM), (9, short)]) == {(1, 7): False, (2, 7): False, (3, 8): False, (4, 9): False}
+
+
 def test_odd_rows(spark, texts):
     short = "five little words stand here"
     rows = [(1, None), (2, ""), (None, ITEM), (3, f"we say {short} again"), (3, ITEM), (4, f"{short} " * 3000), (5, "two words")]
     items = [(1, short), (2, None), (3, ""), (4, "two words"), (None, short), (5, ITEM), (1, short)]
-    assert find(spark, texts, rows, items) == {(3, 1): False, (4, 1): False, (3, 5): False}
+    assert find(spark, texts, rows, items) == {(3, 1): False, (4, 1): False, (3, 5): False, (5, 4): False}
     assert not find(spark, texts, [], items) and not find(spark, texts, rows, [])
 
 
