@@ -1,9 +1,9 @@
 """Benchmark items in documents, found by their templates.
 
 Numbers, units and names become typed placeholders, so that a question asked again with other values has the same
-template.  Windows of words and of template words are hash-joined between items and documents.  What stands in
-the slots must be consistent: within one occurrence, a value of the item has one counterpart in the document wherever it
-appears.
+template.  Windows of words and of template words are hash-joined between items and documents.  A window with the
+item's own words always counts.  One with other values counts only if the slots are consistent: within one occurrence,
+a value of the item has one counterpart in the document wherever it appears.
 All of it is built-in Spark functions.
 """
 
@@ -85,12 +85,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 5, sha
     slots = F.filter(slot, lambda pair, k: F.get("item_template", k).rlike(f"[{NUMBER}{UNIT}{NAME}]"))
     # one occurrence of an item: matches at the same distance
     occurrences = read.join(item_windows, "key").groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+        F.collect_set("item_at").alias("found"), F.collect_set(F.when(F.col("item_plain") == F.col("doc_plain"), F.col("item_at"))).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     asked = F.array_distinct(F.transform("slots", lambda s: s["asked"]))
     consistent = F.size("slots") == F.size(asked)
     return occurrences.select(
         "doc_id", "item_id", "n_windows", (consistent & F.exists("slots", lambda s: s["asked"] != s["given"])).alias("changed"),
-        F.explode(F.when(consistent, F.col("found"))).alias("item_at"),
+        F.explode(F.when(consistent, F.col("found")).otherwise(F.col("same"))).alias("item_at"),
     ).groupBy("doc_id", "item_id", "n_windows").agg(
         F.count_distinct("item_at").cast("int").alias("n_found"), F.max("changed").alias("changed"),
     ).where(F.col("n_found") >= share * F.col("n_windows"))

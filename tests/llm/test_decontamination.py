@@ -23,6 +23,11 @@ def test_other_values_are_caught_if_consistent(spark, texts):
     assert find(spark, texts, rows, [(7, ITEM)]) == {(1, 7): False, (2, 7): True}
 
 
+def test_a_copy_counts_though_one_value_of_it_differs(spark, texts):
+    item = f"{ITEM} {'It then stands still for a while and nobody on board knows why. ' * 3}"
+    assert find(spark, texts, [(1, item.replace("waits 120", "waits 121"))], [(7, item)]) == {(1, 7): False}
+
+
 def test_names_short_items_and_letter_case(spark, texts):
     item, short = "What is the capital of France?", " Who wrote Hamlet? "
     rows = [(1, f"he asked {item}"), (2, item.upper()), (3, ITEM.lower()), (4, f"so, {short.lower()} he said"), (5, "Who wrote Emma?"), (6, "Hamlet")]
