@@ -1,8 +1,8 @@
 """Licence notices in documents, by a trained paragraph classifier that templates confirm.
 
-A sparse logistic regression over hashed words and word pairs scores each paragraph for every licence family and for
-`unknown`.  Its probabilities are calibrated on paragraphs that it wasn't trained on.  A predicted family counts only
-if the paragraph also holds what one of the family's templates says.
+Sparse logistic regressions over hashed words and word pairs, one for each licence family against the rest, score the
+lines of a paragraph that hold what one of the family's templates says.  So one sentence can name several licences.
+Their probabilities are calibrated on paragraphs that they weren't trained on.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.shingles import mix, placed_words
 
-UNKNOWN = "unknown"
 # Texts of the corpus, and characters of each, that teach the classifier what isn't a licence.
 UNKNOWN_TEXTS, UNKNOWN_CHARS = 500, 4000
 _FEATURES = 1 << 15
-_PIECE_WORDS = 32  # longer paragraphs are read in overlapping pieces
-_BLOCK_WORDS = 1 << 16
+_AROUND = 16  # words of its lines that are read on each side of what a template says
+_TRAINING_WORDS = 64
+_SCALE = np.float32(0.25)  # of a word's count; the same in short and long lines, so that neighbours don't dilute a notice
 
 # Per family: its names, then sentences that its notice or text is known by.
 TEMPLATES = {
@@ -50,9 +50,10 @@ _MARKS = bytes.maketrans(b".,;:!?\"'()[]{}<>|*#/-_", b" " * 22)
 
 
 class Model(NamedTuple):
-    families: list[str]  # the last is `unknown`
+    families: list[str]
     weights: np.ndarray  # (feature, family)
-    templates: dict[str, list[np.ndarray]]  # hashed word pairs
+    bias: np.ndarray
+    templates: dict[int, list[tuple[int, np.ndarray]]]  # by the first word pair: family and hashed words
 
 
 def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,82 +66,98 @@ def _words(text: str) -> np.ndarray:
     return placed_words(text.encode().translate(_MARKS))[0]
 
 
-def train(unknown: list[str], seed: int = 0, rounds: int = 100) -> Model:
+def train(unknown: list[str], seed: int = 0, rounds: int = 200) -> Model:
     """Fits the classifier to notices made from the templates, and to paragraphs without a licence."""
     draw = random.Random(seed)
-    families = [*TEMPLATES, UNKNOWN]
-    rows = [(k, f"{draw.choice(_OPENINGS)} {t} {draw.choice(_CLOSINGS)}") for k, f in enumerate(TEMPLATES) for t in TEMPLATES[f] * 24]
-    rows += [(len(TEMPLATES), text) for text in [*_OTHERWISE * 6, *unknown] if text.strip()]
+    families = list(TEMPLATES)
+    rows: list[tuple[list[int], str]] = []
+    for k, family in enumerate(families):
+        for t in TEMPLATES[family] * 24:
+            rows.append(([k], f"{draw.choice(_OPENINGS)} {t} {draw.choice(_CLOSINGS)}"))
+            other = draw.randrange(len(families))
+            both = [t, draw.choice(TEMPLATES[families[other]])]
+            draw.shuffle(both)
+            rows.append(([k, other], f"{draw.choice(_OPENINGS)} {draw.choice(('', 'either of'))} {draw.choice((' or ', ' and ', ' ')).join(both)}"))
+            if unknown:  # inside a long line
+                before, after = (" ".join(draw.choice(unknown).split()[:_AROUND]) for _ in range(2))
+                rows.append(([k], f"{before} {draw.choice(_OPENINGS)} {t} {after}"))
+    rows += [([], text) for text in [*_OTHERWISE * 6, *unknown]]
     draw.shuffle(rows)
-    made = [(k, words) for k, text in rows if len(words := _words(text)[:_PIECE_WORDS])]
-    target = np.eye(len(families), dtype=np.float32)[[k for k, _ in made]]
+    made = [(ks, words) for ks, text in rows if len(words := _words(text)[:_TRAINING_WORDS])]
+    target = np.zeros((len(made), len(families)), np.float32)
+    for n, (ks, _) in enumerate(made):
+        target[n, ks] = 1
     features = [np.concatenate(_features(words)) for _, words in made]
     size = np.array([len(f) for f in features])
     row, feature = np.repeat(np.arange(len(made)), size), np.concatenate(features)
-    value = np.repeat(1 / np.sqrt([len(words) for _, words in made]), size).astype(np.float32)[:, None]
     used, column = np.unique(feature, return_inverse=True)
     by_column = np.argsort(column, kind="stable")
     row_starts, column_starts = np.cumsum(size) - size, np.searchsorted(column[by_column], np.arange(len(used)))
     learn = (np.arange(len(made)) % 4 > 0)[:, None]
-    fitted = np.zeros((len(used), len(families)), np.float32)
+    # a family's notices weigh as much as all the rest, however few they are
+    weigh = learn * np.where(target > 0, 0.5 / np.maximum(1, (target * learn).sum(axis=0)), 0.5 / np.maximum(1, ((1 - target) * learn).sum(axis=0))).astype(np.float32)
+    fitted, bias = np.zeros((len(used), len(families)), np.float32), np.zeros(len(families), np.float32)
 
     def scores() -> np.ndarray:
-        return np.add.reduceat(fitted[column] * value, row_starts)
+        return np.add.reduceat(fitted[column], row_starts) * _SCALE + bias
 
     for _ in range(rounds):
-        error = (_softmax(scores()) - target) * (learn / np.float32(learn.sum()))
-        fitted -= 8.0 * (np.add.reduceat((error[row] * value)[by_column], column_starts) + 1e-5 * fitted)
+        error = (_chance(scores()) - target) * weigh
+        fitted -= 8.0 * (_SCALE * np.add.reduceat(error[row][by_column], column_starts) + 1e-5 * fitted)
+        bias -= 8.0 * error.sum(axis=0)
     # calibration: the temperature under which the other quarter is likeliest
     unseen = ~learn[:, 0]
-    heat = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda t: -np.log((_softmax(scores()[unseen] / t) * target[unseen]).sum(axis=1) + 1e-9).mean())
+    held, apart = scores()[unseen], 1 - 2 * target[unseen]
+    heat = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda t: np.logaddexp(0, apart * held / t).mean())
     weights = np.zeros((_FEATURES, len(families)), np.float32)
-    weights[used] = fitted / heat
-    return Model(families, weights, {f: [_pairs(_words(t)) for t in texts] for f, texts in TEMPLATES.items()})
+    weights[used] = fitted * _SCALE / heat
+    templates: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for k, family in enumerate(families):
+        for words in map(_words, TEMPLATES[family]):
+            templates.setdefault(int(_pairs(words[:2])[0]), []).append((k, words))
+    return Model(families, weights, bias / heat, templates)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    grown = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return grown / grown.sum(axis=1, keepdims=True)
+def _chance(scores: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(scores, -60, 60)))
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
-    return np.unique(mix(words[:-1] * np.uint64(3) + words[1:]))
+    return mix(words[:-1] * np.uint64(3) + words[1:])
 
 
 def scan(model: Model, text: str, threshold: float) -> list[tuple[str, int, int, float]]:
-    """(family, start, end, probability) of each paragraph, or piece of a long one, that holds a licence notice."""
+    """(family, start, end, probability) of the lines, or parts of long ones, that hold a licence notice."""
     data = text.encode("utf-8", "surrogatepass")
     words, starts = placed_words(data.translate(_MARKS))
-    if not len(words):
+    if len(words) < 2:
         return []
-    breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
-    first = np.flatnonzero(np.diff(np.searchsorted(breaks, starts), prepend=-1))
-    last = np.append(first[1:], len(words))
-    half = _PIECE_WORDS // 2
-    count = np.maximum(1, -(-(last - first) // half) - 1)  # pieces of each paragraph, by half a piece apart
-    paragraph = np.repeat(np.arange(len(first)), count)
-    begin = first[paragraph] + half * (np.arange(len(paragraph)) - np.repeat(np.cumsum(count) - count, count))
-    end = np.minimum(begin + _PIECE_WORDS, last[paragraph])
-    found: list[tuple[str, int, int, float]] = []
-    for at in range(0, len(words), _BLOCK_WORDS):
-        here = slice(*np.searchsorted(begin, (at, at + _BLOCK_WORDS)))
-        block = words[at : at + _BLOCK_WORDS + _PIECE_WORDS]
-        single, double = _features(block)
-        sums = np.zeros((2, len(block) + 1, len(model.families)))
-        np.cumsum(model.weights[single], axis=0, out=sums[0, 1:], dtype=np.float64)
-        np.cumsum(model.weights[double], axis=0, out=sums[1, 1:-1], dtype=np.float64)
-        b, e = begin[here] - at, end[here] - at
-        chance = _softmax((sums[0, e] - sums[0, b] + sums[1, e - 1] - sums[1, b]) / np.sqrt(e - b)[:, None])
-        best = chance.argmax(axis=1)
-        for k in np.flatnonzero((best < len(model.families) - 1) & (chance.max(axis=1) >= threshold)):
-            family, inside = model.families[best[k]], _pairs(block[b[k] : e[k]])
-            if any(np.isin(t, inside).all() for t in model.templates[family]):
-                stop = data.find(b"\n", starts[end[here][k] - 1]) if end[here][k] == last[paragraph[here][k]] else starts[end[here][k]]
-                span = [len(data[:x].decode("utf-8", "surrogatepass")) for x in (starts[begin[here][k]], stop if stop >= 0 else len(data))]
-                if found and found[-1][0] == family and found[-1][2] > span[0]:  # the same notice in the next piece
-                    span[0], chance[k, best[k]] = found[-1][1], max(found.pop()[3], chance[k, best[k]])
-                found.append((family, *span, float(chance[k, best[k]])))
-    return found
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
+    pairs = _pairs(words)
+    found: list[tuple[int, int, int, float]] = []  # in bytes
+    latest: dict[int, int] = {}
+    for at in np.flatnonzero(np.isin(pairs, np.array(list(model.templates), np.uint64))):
+        for k, template in model.templates[int(pairs[at])]:
+            end = at + len(template)
+            if not np.array_equal(words[at:end], template) or (np.diff(line[at:end]) > 0).any():
+                continue
+            first = max(np.searchsorted(line, line[at]), at - _AROUND)
+            last_of_line = np.searchsorted(line, line[end - 1], "right")
+            last = min(last_of_line, end + _AROUND)
+            single, double = _features(words[first:last])
+            score = model.weights[single, k].sum() + model.weights[double, k].sum() + model.bias[k]
+            if (chance := float(_chance(score))) < threshold:
+                continue
+            stop = data.find(b"\n", starts[last - 1]) if last == last_of_line else starts[last]
+            span = int(starts[first]), int(stop) if stop >= 0 else len(data)
+            if k in latest and found[latest[k]][2] > span[0]:  # the same notice
+                _, start, stop, before = found[latest[k]]
+                found[latest[k]] = k, min(start, span[0]), max(stop, span[1]), max(chance, before)
+            else:
+                latest[k] = len(found)
+                found.append((k, *span, chance))
+    found.sort(key=lambda n: n[1:3])
+    return [(model.families[k], *(len(data[:x].decode("utf-8", "surrogatepass")) for x in span), chance) for k, *span, chance in found]
 
 
 def find_licenses(documents: DataFrame, threshold: float = 0.5) -> DataFrame:

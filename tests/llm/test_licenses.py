@@ -34,6 +34,11 @@ def test_notices_in_other_words_and_long_paragraphs(model):
     assert families("word " * 70_000 + "released under the MIT License " + "word " * 500) == ["mit"]
 
 
+def test_several_licences_in_one_sentence(model):
+    text = "Licensed under either of Apache License, Version 2.0 or MIT license"
+    assert [n[:3] for n in licenses.scan(model, text, 0.5)] == [("apache", 0, len(text)), ("mit", 0, len(text))]
+
+
 def test_odd_rows(texts):
     got = licenses.find_licenses(texts([(1, None), (2, ""), (3, "\n \n"), (None, "é\nMIT License"), (4, "x")]))
     assert {r["doc_id"]: [tuple(n)[:3] for n in r["notices"]] for r in got.collect()} == {1: [], 2: [], 3: [], None: [("mit", 2, 13)], 4: []}
