@@ -39,6 +39,11 @@ def test_several_licences_in_one_sentence(model):
     assert [n[:3] for n in licenses.scan(model, text, 0.5)] == [("apache", 0, len(text)), ("mit", 0, len(text))]
 
 
+def test_a_notice_is_found_wherever_it_starts(model):
+    notice = licenses.TEMPLATES["isc"][1]
+    assert all([f for f, *_ in licenses.scan(model, "word " * n + notice + " word" * 40, 0.5)] == ["isc"] for n in range(50))
+
+
 def test_odd_rows(texts):
     got = licenses.find_licenses(texts([(1, None), (2, ""), (3, "\n \n"), (None, "é\nMIT License"), (4, "x")]))
     assert {r["doc_id"]: [tuple(n)[:3] for n in r["notices"]] for r in got.collect()} == {1: [], 2: [], 3: [], None: [("mit", 2, 13)], 4: []}
