@@ -2,7 +2,8 @@
 
 Sparse logistic regressions over hashed words and word pairs, one for each licence family against the rest, score the
 lines of a paragraph that hold what one of the family's templates says.  So one sentence can name several licences.
-Their probabilities are calibrated on paragraphs that they weren't trained on.
+Their probabilities are calibrated on paragraphs that they weren't trained on.  A paragraph ends at a blank line, also
+one with only comment marks, so that notices are found however they are wrapped.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ _CLOSINGS = ("", "", "all rights reserved", "see the file for details", "version
 # Sentences that speak of licences without granting one.
 _OTHERWISE = ("a driving license is required", "the license fee is due in may", "she lost her fishing license", "general public transport", "terms of the agreement",
               "the mit campus", "the apache people", "public domain", "version 2.0 is out", "all rights reserved", "under the terms of the contract", "creative work")
-_MARKS = bytes.maketrans(b".,;:!?\"'()[]{}<>|*#/-_", b" " * 22)
+_MARKS = bytes.maketrans(b".,;:!?\"'()[]{}<>|*#/-_%=~+", b" " * 26)
 
 
 class Model(NamedTuple):
@@ -139,7 +140,7 @@ def scan(model: Model, text: str, threshold: float) -> list[tuple[str, int, int,
     for at in np.flatnonzero(np.isin(pairs, np.array(list(model.templates), np.uint64))):
         for k, template in model.templates[int(pairs[at])]:
             end = at + len(template)
-            if not np.array_equal(words[at:end], template) or (np.diff(line[at:end]) > 0).any():
+            if not np.array_equal(words[at:end], template) or (np.diff(line[at:end]) > 1).any():
                 continue
             first = max(np.searchsorted(line, line[at]), at - _AROUND)
             last_of_line = np.searchsorted(line, line[end - 1], "right")

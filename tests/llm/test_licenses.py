@@ -44,6 +44,20 @@ def test_a_notice_is_found_wherever_it_starts(model):
     assert all([f for f, *_ in licenses.scan(model, "word " * n + notice + " word" * 40, 0.5)] == ["isc"] for n in range(50))
 
 
+def test_wrapped_notices_without_a_title(model):
+    wrapped = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n{}of this software and associated documentation files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n{}modification, are permitted provided that",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\n{}purpose with or without fee is hereby granted",
+    }
+    for family, text in wrapped.items():
+        for mark in ("", " * ", "# ", "% "):
+            notice = text.format(mark)
+            got = licenses.scan(model, f"{mark}Some words\n{mark}\n{mark}{notice}\n{mark}\n{mark}more", 0.5)
+            assert [f for f, *_ in got] == [family] and got[0][2] - got[0][1] == len(notice)
+    assert licenses.scan(model, "# the MIT\n#\n# License", 0.5) == []
+
+
 def test_odd_rows(texts):
     got = licenses.find_licenses(texts([(1, None), (2, ""), (3, "\n \n"), (None, "é\nMIT License"), (4, "x")]))
     assert {r["doc_id"]: [tuple(n)[:3] for n in r["notices"]] for r in got.collect()} == {1: [], 2: [], 3: [], None: [("mit", 2, 13)], 4: []}
