@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.shingles import mix, placed_words
 
-# Texts of the corpus, and characters of each, that teach the classifier what isn't a licence.
-UNKNOWN_TEXTS, UNKNOWN_CHARS = 500, 4000
+_SAMPLE_CHARS = 4000
 _FEATURES = 1 << 15
 _AROUND = 16  # words of its lines that are read on each side of what a template says
 _TRAINING_WORDS = 64
@@ -161,15 +160,24 @@ def scan(model: Model, text: str, threshold: float) -> list[tuple[str, int, int,
     return [(model.families[k], *(len(data[:x].decode("utf-8", "surrogatepass")) for x in span), chance) for k, *span, chance in found]
 
 
-def find_licenses(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
+def _sample(documents: DataFrame, n: int) -> list[str]:
+    """The beginnings of the `n` distinct texts without a licence's name whose hashes are smallest."""
+    place = F.xxhash64("text").alias("place")
+    plain = documents.where(~F.col("text").rlike("(?i)licen[cs]|copyright|creative commons|cc.?by|cc0|public domain|gnu|gpl"))
+    chosen = [r["place"] for r in plain.select(place).distinct().orderBy("place").limit(n).collect()]
+    texts = documents.where(F.xxhash64("text").isin(chosen)).select(place, F.substring("text", 1, _SAMPLE_CHARS).alias("start"))
+    return [r["start"] for r in sorted(texts.groupBy("place").agg(F.min("start").alias("start")).collect())]
+
+
+def find_licenses(documents: DataFrame, threshold: float = 0.5, sample_texts: int = 500, sample_lines: int = 3) -> DataFrame:
     """doc_id and notices, an array of (family, start, end, score) in the text's order; one row per row.
 
     Positions are code points, the end exclusive.  Null and empty texts have no notices.
+    All texts are scanned.  What isn't a notice the classifier learns from the first `sample_lines` lines of `sample_texts`
+    distinct texts that name no licence.  A hash of the text chooses them, so they are the same in any order of the rows.
     """
     spark = documents.sparkSession
-    plain = documents.where(~F.col("text").rlike("(?i)licen[cs]|copyright|creative commons|cc.?by|cc0|public domain|gnu|gpl"))
-    sample = plain.select(F.substring("text", 1, UNKNOWN_CHARS)).limit(UNKNOWN_TEXTS).collect()
-    lines = [line for (text,) in sample for line in text.split("\n")[:3]]
+    lines = [line for text in _sample(documents, sample_texts) for line in text.split("\n")[:sample_lines] if line.strip()]
     model = spark.sparkContext.broadcast(train(lines))
     kind = pa.list_(pa.struct([("family", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 

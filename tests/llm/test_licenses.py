@@ -58,6 +58,12 @@ def test_wrapped_notices_without_a_title(model):
     assert licenses.scan(model, "# the MIT\n#\n# License", 0.5) == []
 
 
+def test_the_sample_does_not_depend_on_the_order_of_rows(texts):
+    rows = [(k, f"made up text {k % 40}") for k in range(80)] + [(99, "the MIT License")]
+    one, other = (licenses._sample(texts(r), 10) for r in (rows, rows[::-1]))
+    assert one == other and len(set(one)) == 10
+
+
 def test_odd_rows(texts):
     got = licenses.find_licenses(texts([(1, None), (2, ""), (3, "\n \n"), (None, "é\nMIT License"), (4, "x")]))
     assert {r["doc_id"]: [tuple(n)[:3] for n in r["notices"]] for r in got.collect()} == {1: [], 2: [], 3: [], None: [("mit", 2, 13)], 4: []}
