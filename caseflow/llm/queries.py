@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import scratch_path
-from caseflow.llm import bpe, decontamination, language_id, licenses, near_duplicates, pii, secrets, top_k, url_filter, warc
+from caseflow.llm import bpe, decontamination, exact_duplicates, language_id, licenses, near_duplicates, pii, secrets, top_k, url_filter, warc
 from caseflow.llm.staging import staged
 from caseflow.sources.tables import read_table
 
@@ -103,6 +103,12 @@ def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Which document stays of each group with identical texts, with each text's digest."""
+    text = F.coalesce("text", F.lit(""))
+    return exact_duplicates.identical_texts(read_table(spark, base, "documents"), {"text_sha256": F.sha2(text, 256)})
+
+
 def read_ranks(folder: str | None = None) -> bytes:
     """The rank file of the folder, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
