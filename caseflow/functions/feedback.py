@@ -11,11 +11,9 @@ BOUND_COLUMNS = [f"{b}_{end}" for b in BANDS for end in ("lo", "hi")]
 
 
 def _range_ends(range_text: Column):
-    """lo and hi of 'lo-hi': the parts before and after the first hyphen, as integers."""
-    cut = F.instr(range_text, "-")
-    lo = F.when(cut > 0, F.substring_index(range_text, "-", 1)).otherwise(range_text)
-    hi = F.when(cut > 0, F.substr(range_text, cut + 1))
-    return lo.try_cast("int"), hi.try_cast("int")
+    """lo and hi of 'lo-hi': the first two pieces between hyphens, as integers."""
+    pieces = F.split(range_text, "-")
+    return F.get(pieces, F.lit(0)).try_cast("int"), F.get(pieces, F.lit(1)).try_cast("int")
 
 
 def question_bounds(questions: DataFrame) -> DataFrame:

@@ -42,12 +42,18 @@ def first_surveys(surveys: DataFrame) -> DataFrame:
     return top_one_per_case(surveys, first_survey_order())
 
 
+def _with_count(picked: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows without a case number are a case of their own, as in the fact."""
+    counts = counts.withColumnRenamed("case_no", "_case")
+    return picked.join(counts, F.col("case_no").eqNullSafe(F.col("_case")))
+
+
 def final_case_status(cases: DataFrame) -> DataFrame:
     """case_no, deciding status and times, and the number of events of the case."""
     picked = deciding_events(cases.select("case_no", "status", "create_timestamp", "last_modified_timestamp",
                                           *[c for c in CASE_FIELDS if c not in ("case_no", "status", "create_timestamp", "last_modified_timestamp")]))
     counts = cases.groupBy("case_no").agg(F.count(F.lit(1)).alias("events"))
-    return picked.join(counts, "case_no").select(
+    return _with_count(picked, counts).select(
         "case_no", "status", "create_timestamp", "last_modified_timestamp", "events"
     )
 
@@ -56,7 +62,7 @@ def first_survey_per_case(surveys: DataFrame) -> DataFrame:
     """Each case's first survey, with the number of surveys it received."""
     picked = first_surveys(surveys)
     counts = surveys.groupBy("case_no").agg(F.count(F.lit(1)).alias("surveys"))
-    return picked.join(counts, "case_no").select(
+    return _with_count(picked, counts).select(
         "case_no", "survey_id", "survey_timestamp", "q1", "q2", "q3", "q4", "q5", "surveys"
     )
 

@@ -28,7 +28,9 @@ def with_next(df: DataFrame, key: str, order: list[str], value: str, out: str,
     # min over (order..., value) picks each (range, key)'s first row; struct order is NULL first
     first = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
     firsts = ranged.groupBy("_range", key).agg(F.min(first).alias("_f"))
-    firsts = firsts.select((F.col("_range") - 1).alias("_range"), F.col(key), F.col("_f._v").alias("_next"))
+    firsts = firsts.select((F.col("_range") - 1).alias("_before"), F.col(key).alias("_key"), F.col("_f._v").alias("_next"))
     # the successor of a key's last row in one range is the first row of the key in the next range
-    edge = local.where("_last").join(firsts, ["_range", key], "left").withColumn(out, F.col("_next")).drop("_next")
+    # (NULL is a key like any other)
+    following = (F.col("_range") == F.col("_before")) & F.col(key).eqNullSafe(F.col("_key"))
+    edge = local.where("_last").join(firsts, following, "left").withColumn(out, F.col("_next")).drop("_before", "_key", "_next")
     return local.where(~F.col("_last")).unionByName(edge).drop("_range", "_last")

@@ -23,26 +23,21 @@ def load_survey_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.survey_daily_from_store(topic_to_survey_store(spark, base_dir))
 
 
-def merge_daily(history: DataFrame, live: DataFrame) -> DataFrame:
-    """History rows of untouched dates, every live row, and history rows of touched dates
-    that no live row repeats (eleven event columns equal, NULL equal to NULL).
+def merge_daily(history: DataFrame, live: DataFrame, date: str = "create_date", fields: list = CASE_FIELDS) -> DataFrame:
+    """Every live row, and every history row but those that a live row repeats (all ``fields``
+    equal, NULL equal to NULL) on a date the live rows touch.
 
-    A date is touched when some live row has it as create_date.
+    A date is touched when some live row has it; no date counts as one.  ``date`` and
+    ``fields`` name the partition column and event columns of a daily table.
     """
-    touched = live.select("create_date").where(F.col("create_date").isNotNull()).distinct() \
-        .withColumn("_touched", F.lit(True))
-    h = history.join(touched, "create_date", "left")
-    keep_untouched = h.where(F.col("_touched").isNull()).drop("_touched")
-    at_touched = h.where(F.col("_touched")).drop("_touched")
-    live_keys = live.select(*[F.col(c).alias(f"_l_{c}") for c in CASE_FIELDS]).distinct()
-    cond = None
-    for c in CASE_FIELDS:
-        e = at_touched[c].eqNullSafe(live_keys[f"_l_{c}"])
-        cond = e if cond is None else cond & e
-    carried = at_touched.join(live_keys, cond, "left_anti")
-    return (keep_untouched.select(*CASE_DAILY_COLUMNS)
-            .unionByName(live.select(*CASE_DAILY_COLUMNS))
-            .unionByName(carried.select(*CASE_DAILY_COLUMNS)))
+    # at most one row per calendar day
+    touched = F.broadcast(live.select(F.col(date).alias("_day"), F.lit(True).alias("_touched")).distinct())
+    flagged = history.join(touched, F.col(date).eqNullSafe(F.col("_day")), "left")
+    repeated = F.col("_touched")
+    for c in fields:
+        repeated = repeated & F.col(c).eqNullSafe(F.col(f"_l_{c}"))
+    kept = flagged.join(live.select(*[F.col(c).alias(f"_l_{c}") for c in fields]).distinct(), repeated, "left_anti")
+    return live.unionByName(kept.select(*live.columns))
 
 
 def merge_case_daily_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +63,8 @@ def run_load_case_daily(spark: SparkSession, live: DataFrame, table_path: str, s
     if not keep_history:
         sink.overwrite_partitions(live, table_path, "create_date", fmt)
         return
-    current = read_existing(spark, table_path, fmt)
+    # named types: a table whose rows all lack a date has no partition to infer one from
+    current = read_existing(spark, table_path, fmt, live.schema)
     if current is None:  # first load: nothing to carry over
         sink.overwrite_partitions(live, table_path, "create_date", fmt)
         return
@@ -184,11 +180,11 @@ LOAD_SURVEY_DAILY_SQL = f"WITH {_live_ctes()}\nSELECT * FROM live_surveys"
 
 MERGE_CASE_DAILY_WITH_HISTORY_SQL = f"""WITH {_live_ctes()},
 {sqlparts.CASE_DAILY_CTE},
-touched AS (SELECT DISTINCT create_date FROM live_cases WHERE create_date IS NOT NULL)
-SELECT * FROM case_daily h WHERE h.create_date IS NULL OR h.create_date NOT IN (SELECT create_date FROM touched)
-UNION ALL SELECT * FROM live_cases
-UNION ALL SELECT * FROM case_daily h WHERE h.create_date IN (SELECT create_date FROM touched)
-  AND NOT EXISTS (SELECT 1 FROM live_cases l WHERE
+touched AS (SELECT DISTINCT create_date FROM live_cases)
+SELECT * FROM live_cases
+UNION ALL SELECT * FROM case_daily h
+  WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.create_date IS NOT DISTINCT FROM h.create_date)
+  OR NOT EXISTS (SELECT 1 FROM live_cases l WHERE
     {" AND ".join(f"l.{c} IS NOT DISTINCT FROM h.{c}" for c in sqlparts.CASE_COLS.split(", "))})"""
 
 

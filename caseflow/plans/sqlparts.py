@@ -64,13 +64,11 @@ fact AS (
 
 
 def _range_lo(c):
-    return (f"CASE WHEN response_type = 'Scale' THEN TRY_CAST(CASE WHEN instr({c}, '-') > 0 "
-            f"THEN substr({c}, 1, instr({c}, '-') - 1) ELSE {c} END AS INTEGER) END")
+    return f"CASE WHEN response_type = 'Scale' THEN TRY_CAST(string_split({c}, '-')[1] AS INTEGER) END"
 
 
 def _range_hi(c):
-    return (f"CASE WHEN response_type = 'Scale' AND instr({c}, '-') > 0 "
-            f"THEN TRY_CAST(substr({c}, instr({c}, '-') + 1) AS INTEGER) END")
+    return f"CASE WHEN response_type = 'Scale' THEN TRY_CAST(string_split({c}, '-')[2] AS INTEGER) END"
 
 
 BOUNDS_SELECT = f"""SELECT question_id,

@@ -1,5 +1,8 @@
 """Physical-plan properties that matter at scale."""
 
+from pyspark.sql import functions as F
+
+from caseflow.operators.numbering import assign_start_keys
 from caseflow.plans import landing, messages, quality, warehouse
 
 
@@ -56,10 +59,19 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<case_no:string,create_timestamp:string,last_modified_timestamp:string,status:string>" in text
 
 
-def test_numbering_range_partitions_the_files(spark, sf0001):
-    text = formatted(landing.files_to_case_topic(spark, sf0001))
-    # files are numbered per range partition; only per-range totals meet in one task
-    assert "rangepartitioning" in text.lower()
+def test_numbering_spreads_the_files_over_ranges(spark, monkeypatch):
+    sizes = []
+
+    def counted(frame, *args, **kwargs):
+        if "_range" in frame.columns:
+            sizes.extend(r["count"] for r in frame.groupBy("_range").count().collect())
+        return checkpoint(frame, *args, **kwargs)
+
+    checkpoint = type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", counted)
+    got = assign_start_keys(spark.range(4000).withColumn("n", F.lit(2)), [F.col("id")], "n", num_ranges=8)
+    assert got.where("first_key = 2 * id").count() == 4000
+    assert len(sizes) == 8 and max(sizes) < 1000
 
 
 def test_case_kpis_aggregate_partially_before_the_shuffle(spark, sf0001):
