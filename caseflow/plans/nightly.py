@@ -19,6 +19,7 @@ from caseflow.plans import daily, warehouse
 from caseflow.plans.live import LIVE_MART_REFRESH_SQL
 from caseflow.schemas import CASE_FIELDS, DIMENSIONS, FACT_COLUMNS, SURVEY_FIELDS
 from caseflow.sinks.loads import LOADED, Warehouse
+from caseflow.sinks.tables import settings
 from caseflow.sources.tables import read_table
 
 # Daily table -> partition column and the columns that make an event.
@@ -28,8 +29,7 @@ TABLES = [*DIMENSIONS, *DAILY, "case_fact", "support_mart"]
 
 def load_dimensions(tables: Warehouse, sources: dict[str, DataFrame]) -> None:
     """Stamped snapshots of the dimensions."""
-    for name, source in sources.items():
-        tables.replace(name, source.withColumn("row_insertion_dttm", F.current_timestamp()))
+    tables.replace({name: source.withColumn("row_insertion_dttm", F.current_timestamp()) for name, source in sources.items()})
 
 
 def load_daily(tables: Warehouse, name: str, live: DataFrame, history: DataFrame | None = None) -> None:
@@ -41,29 +41,31 @@ def load_daily(tables: Warehouse, name: str, live: DataFrame, history: DataFrame
     tables.finish(name, live.schema, date)
     first = tables.last(name) is None
     if first and history is None:
-        tables.replace(name, live, date)
+        tables.replace({name: live}, date)
         return
     if first:
-        tables.replace(name, history.select(*live.columns), date)
+        tables.replace({name: history.select(*live.columns)}, date)
     # one value per calendar day; a filter on them reads only their partitions
     days = [r[0] for r in live.select(date).distinct().collect()]
+    if not days:
+        return
     touched = F.col(date).isin([d for d in days if d is not None])
     if None in days:
         touched = F.coalesce(touched, F.lit(False)) | F.col(date).isNull()
     current = tables.read(name, live.schema).where(touched).select(*live.columns)
-    tables.replace_partitions(name, daily.merge_daily(current, live, date, fields), date)
+    tables.replace_partitions(name, date, current, lambda old: daily.merge_daily(old, live, date, fields))
 
 
 def load_fact(tables: Warehouse) -> None:
     """The case fact from both daily tables."""
     cases, surveys = (tables.read(name) for name in DAILY)
-    tables.replace("case_fact", case_ops.build_fact(cases, surveys), "case_create_date")
+    tables.replace({"case_fact": case_ops.build_fact(cases, surveys)}, "case_create_date")
 
 
 def load_mart(tables: Warehouse) -> None:
     """The mart from the written fact and dimensions."""
     fact = tables.read("case_fact").select(*FACT_COLUMNS)
-    tables.replace("support_mart", build_mart(tables.spark, fact, {name: tables.read(name) for name in DIMENSIONS}))
+    tables.replace({"support_mart": build_mart(tables.spark, fact, {name: tables.read(name) for name in DIMENSIONS})})
 
 
 def run_nightly(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
@@ -102,18 +104,12 @@ def count_from_footers(tables: Warehouse, name: str) -> DataFrame:
 
 def _stored_rows(tables: Warehouse, name: str) -> int | None:
     # only the newer file readers answer a count from footers
-    settings = {"spark.sql.sources.useV1SourceList": "", f"spark.sql.{tables.fmt}.aggregatePushdown": "true"}
-    before = {key: tables.spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        tables.spark.conf.set(key, value)
-    try:
-        return count_from_footers(tables, name).first()["n"]
-    except Exception as error:  # whatever keeps a table from being read is what this check is for
-        print(f"{name} can't be counted: {error}")
-        return None
-    finally:
-        for key, value in before.items():
-            tables.spark.conf.unset(key) if value is None else tables.spark.conf.set(key, value)
+    with settings(tables.spark, {"spark.sql.sources.useV1SourceList": "", f"spark.sql.{tables.fmt}.aggregatePushdown": "true"}):
+        try:
+            return count_from_footers(tables, name).first()["n"]
+        except Exception as error:  # whatever keeps a table from being read is what this check is for
+            print(f"{name} can't be counted: {error}")
+            return None
 
 
 def run_nightly_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:

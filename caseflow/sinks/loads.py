@@ -8,6 +8,7 @@ without its end puts those rows in place before it does anything else.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -43,30 +44,39 @@ class Warehouse:
         """The table's last note."""
         return self.log().where(F.col("table_name") == table).orderBy(F.desc("noted_at")).first()
 
-    def note(self, table: str, step: str, path: str | None = None, row_count: int | None = None) -> None:
-        row = self.spark.createDataFrame([(table, step, path, row_count)], "table_name string, step string, path string, row_count bigint")
-        row.withColumn("noted_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("load_log"))
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        """Replaces a table with rows that don't depend on it."""
-        seen = Observation()
-        sink.replace_table(rows.observe(seen, F.count(F.lit(1)).alias("n")), self.path(table), self.fmt, partition_by)
-        self.note(table, LOADED, row_count=seen.get["n"])
-        return seen.get["n"]
-
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> int:
-        """Replaces the partitions that ``rows`` has, which may be computed from the table itself."""
+    def note(self, *notes: tuple) -> None:
+        """Appends notes of (table, step, path, row count)."""
+        rows = self.spark.createDataFrame(notes, "table_name string, step string, path string, row_count bigint")
+        rows.withColumn("noted_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("load_log"))
+
+    def replace(self, tables: dict[str, DataFrame], partition_by: str | None = None) -> None:
+        """Replaces tables with rows that don't depend on them."""
+        notes = []
+        for table, rows in tables.items():
+            rows, count = counted(rows)
+            sink.replace_table(rows, self.path(table), self.fmt, partition_by)
+            notes.append((table, LOADED, None, count()))
+        self.note(*notes)
+
+    def replace_partitions(self, table: str, partition_by: str, old: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replaces the partitions that the rows ``old`` of the table fill by what ``merge`` makes of these rows."""
         path = self.path(f"stage/{table}-{uuid.uuid4().hex}")
-        rows.write.format(self.fmt).save(path)
-        self.note(table, STAGED, path)
-        return self.finish(table, rows.schema, partition_by)
-
-    def finish(self, table: str, schema, partition_by: str) -> int | None:
-        """Puts rows in place that a stopped load had staged."""
+        old, count_old = counted(old)
+        new, count_new = counted(merge(old))
+        new.write.format(self.fmt).save(path)
+        self.note((table, STAGED, path, self.last(table)["row_count"] - count_old() + count_new()))
+        self.finish(table, new.schema, partition_by)
+
+    def finish(self, table: str, schema, partition_by: str) -> None:
+        """Puts rows in place that were staged, also by a load that was stopped since."""
         last = self.last(table)
-        if last is None or last["step"] != STAGED:
-            return None
-        sink.overwrite_partitions(self.spark.read.schema(schema).format(self.fmt).load(last["path"]), self.path(table), partition_by, self.fmt)
-        rows = self.read(table, schema).count()
-        self.note(table, LOADED, row_count=rows)
-        return rows
+        if last is not None and last["step"] == STAGED:
+            staged = self.spark.read.schema(schema).format(self.fmt).load(last["path"])
+            sink.overwrite_partitions(staged, self.path(table), partition_by, self.fmt)
+            self.note((table, LOADED, None, last["row_count"]))
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that tells how many the next action saw."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("n")), lambda: seen.get["n"]

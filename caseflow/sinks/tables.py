@@ -5,7 +5,9 @@ Partition replacement uses the writer's ``partitionOverwriteMode=dynamic`` optio
 which only replaces the partitions present in the data being written.
 """
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.sources.delimited import NULL_MARKER
@@ -20,12 +22,34 @@ def compact(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    """Session settings that hold for one action."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+# A partitioned write spends its time on opening a file per partition, not on bytes: few bytes
+# still deserve several tasks.
+_SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "orc", partition_by: str | None = None) -> None:
     """Replace a table's data and schema."""
     w = compact(df, partition_by).write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.save(path)
+    with settings(df.sparkSession, _SEVERAL_TASKS if partition_by else {}):
+        w.save(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "orc") -> None:
@@ -34,14 +58,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str, fmt: str =
     The target is created on first use.  Rows with a NULL partition value go to
     Spark's default NULL partition.
     """
-    (
-        compact(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format(fmt)
-        .partitionBy(partition_by)
-        .save(path)
-    )
+    writer = compact(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with settings(df.sparkSession, _SEVERAL_TASKS):
+        writer.format(fmt).partitionBy(partition_by).save(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -80,17 +99,8 @@ def overwrite_table_partitions(df: DataFrame, name: str) -> None:
     setting (the writer option is ignored for catalog tables and would erase every
     other partition), so the setting is applied for this write and then restored.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
+    with settings(df.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         df.write.insertInto(name, overwrite=True)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
 
 
 def replace_catalog_table(df: DataFrame, name: str, fmt: str = "orc") -> None:
