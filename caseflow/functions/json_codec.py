@@ -56,6 +56,19 @@ def object_fields(v) -> Column:
     return F.when(single_json_object(v), F.from_json(v, OBJECT_FIELDS_TYPE))
 
 
+def field_types(v) -> Column:
+    """array<struct<field, json_type>>: an object's members with their JSON type; NULL when not one JSON object."""
+    fields = object_fields(v)
+
+    def typed(name: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(F.element_at(fields, name)), F.lit("VOID"))
+        json_type = (F.when(kind == "STRING", "string").when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean")
+                     .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+        return F.struct(name.alias("field"), json_type.alias("json_type"))
+
+    return F.transform(F.array_distinct(F.map_keys(fields)), typed)
+
+
 def array_of_objects(v) -> Column:
     """array<map<string, variant>> when the text is one JSON array of objects, else NULL."""
     v = _col(v)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import json_codec as J
 from caseflow.operators import messages as M
-from caseflow.schemas import CASE_FIELDS, CASE_TOPIC, SURVEY_TOPIC
+from caseflow.schemas import CASE_FIELDS, CASE_TOPIC, SURVEY_TOPIC, SURVEY_WIRE_FIELDS
 from caseflow.sources.tables import read_table
 
 
@@ -162,3 +162,22 @@ SELECT d.topic_partition, d.msg_offset, d.status, d.category, d.sub_category, c.
        p.priority, p.severity
 FROM d JOIN dim_category c ON d.category = c.category_key AND d.sub_category = c.sub_category_key
 JOIN dim_priority p ON c.priority = p.priority_key"""
+
+
+def message_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every top-level field of both topics' messages, with its JSON type, count and time span, and whether it is expected."""
+    messages = read_table(spark, base_dir, "event_message").where(F.col("topic").isin(CASE_TOPIC, SURVEY_TOPIC))
+    fields = J.field_types(F.col("msg_value"))
+    known = F.when(F.col("topic") == CASE_TOPIC, F.col("field").isin(CASE_FIELDS)).otherwise(F.col("field").isin(SURVEY_WIRE_FIELDS))
+    return messages.select("topic", "publish_time", F.inline(fields)).groupBy("topic", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("publish_time").alias("first_published"), F.max("publish_time").alias("last_published"),
+    ).withColumn("known", known)
+
+
+MESSAGE_FIELD_INVENTORY_SQL = f"""WITH m AS (SELECT topic, publish_time, {_JV} AS jv FROM event_message WHERE topic IN ('{CASE_TOPIC}', '{SURVEY_TOPIC}')),
+f AS (SELECT topic, publish_time, jv, unnest(list_distinct(json_keys(jv))) AS field FROM m),
+t AS (SELECT *, {_type_of('field')} AS t FROM f)
+SELECT topic, field, CASE WHEN t = 'VARCHAR' THEN 'string' WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number' ELSE lower(t) END AS json_type,
+  count(*) AS messages, min(publish_time) AS first_published, max(publish_time) AS last_published,
+  CASE WHEN topic = '{CASE_TOPIC}' THEN field IN ({_quoted(CASE_FIELDS)}) ELSE field IN ({_quoted(_SURVEY_WIRE)}) END AS known
+FROM t GROUP BY ALL"""
