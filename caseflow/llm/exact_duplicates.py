@@ -34,7 +34,9 @@ def identical_texts(documents: DataFrame, carry: dict[str, Column] | None = None
     rows = rows.withColumn("this", F.struct("doc_id", "row"))
     groups = rows.where("digest is not null").groupBy("digest").agg(F.max("this").alias("keep"), F.count("*").alias("n"))
     # rows without a digest would meet in one task of the join
-    joined = rows.where("digest is not null").join(groups.where("n > 1"), "digest", "left").select(*rows.columns, "keep", "n")
+    # (groups are written first: Spark splits a hot key only in a join that no grouping feeds)
+    groups = staged(groups.where("n > 1"), "groups")
+    joined = rows.where("digest is not null").join(groups, "digest", "left").select(*rows.columns, "keep", "n")
     alone = rows.where("digest is null").withColumns({"keep": F.col("this"), "n": F.lit(1)})
     return joined.unionByName(alone).select(
         "doc_id", F.coalesce("keep", "this")["doc_id"].alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),

@@ -15,6 +15,7 @@ UNKNOWN = "und"
 # Trigram buckets; with MAX_LANGUAGES this bounds the broadcast matrix to 64 MB.
 BUCKETS = 1 << 14
 MAX_LANGUAGES = 1000
+BATCH = 64  # texts scored at once
 _PIECE = 1 << 18
 _BLANK = np.array([not chr(c).isalpha() for c in range(128)])
 
@@ -37,11 +38,14 @@ def trigram_counts(text: str) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> Model:
-    """Counts the trigrams of every row with a text and a lang; only sums per language reach the driver."""
+    """Counts the trigrams of every row with a text and a lang; only sums per language reach the driver.
+
+    Of more than MAX_LANGUAGES values of lang, those with most rows are learned.
+    """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    languages = sorted(r["lang"] for r in rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    languages = sorted(r["lang"] for r in common.collect())
+    rows = rows.where(F.col("lang").isin(languages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -61,15 +65,20 @@ def train(labelled: DataFrame) -> Model:
     return Model(languages, np.log(counts / counts.sum(axis=0)), np.log(documents / max(1.0, documents.sum())))
 
 
-def predict(model: Model, text: str | None) -> tuple[str, float]:
-    """The likeliest language and its posterior probability; `und` and 0 without a letter or a model."""
-    if not text or not model.languages or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
-    counts = trigram_counts(text)
-    at = np.flatnonzero(counts)
-    score = counts[at] @ model.log_share[at] + model.log_prior
-    best = int(score.argmax())
-    return model.languages[best], float(1 / np.exp(score - score[best]).sum())
+def predict(model: Model, texts: list[str | None]) -> list[tuple[str, float]]:
+    """Each text's likeliest language and its posterior probability; `und` and 0 without a letter or a model."""
+    found = [(UNKNOWN, 0.0)] * len(texts)
+    known = [k for k, text in enumerate(texts) if text and model.languages and any(map(str.isalpha, text))]
+    for at in range(0, len(known), BATCH):
+        rows = known[at : at + BATCH]
+        counts = np.stack([trigram_counts(texts[k]) for k in rows])
+        used = np.flatnonzero(counts.any(axis=0))  # few of the buckets occur in a batch
+        scores = counts[:, used].astype(float) @ model.log_share[used] + model.log_prior
+        best = scores.argmax(axis=1)
+        share = 1 / np.exp(scores - scores[np.arange(len(rows)), best][:, None]).sum(axis=1)
+        for k, language, p in zip(rows, best, share):
+            found[k] = (model.languages[language], float(p))
+    return found
 
 
 def predictor(spark: SparkSession, model: Model):
@@ -78,7 +87,7 @@ def predictor(spark: SparkSession, model: Model):
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([predict(shared.value, text) for text in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(predict(shared.value, list(texts)), columns=["lang_pred", "score"])
 
     # a filter on the result would otherwise run it a second time, in a worker of its own
     return predicted.asNondeterministic()

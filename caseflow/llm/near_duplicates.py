@@ -1,7 +1,7 @@
 """Near-duplicate groups of documents by SuperMinHash, banding, exact verification and union-find.
 
 1. Every text becomes its set of word shingles, a SuperMinHash signature and one key per band of it.
-   Texts with equal sets are one class from here on, named by its smallest id.
+   Texts with equal sets are one class from here on.
 2. Classes that share a band key are candidates.  The member that shares most keys is the bucket's hub
    (the original among its copies, as a rule), and every member is compared with its hubs only.
 3. A member is kept as its difference from the hub.  Two members whose differences have nothing in common
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
@@ -34,36 +34,39 @@ BLOCK_ELEMENTS = 1 << 20
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, bands: int = 24,
                           rows: int = 4) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (smallest doc_id reachable by links), kept.
+    """One row per document: doc_id, n_shingles, component_id (smallest doc_id reachable by links), kept, text_hash.
 
     Two documents are linked if `100 * |intersection| >= percent * |union|` of their sets of `width`-word
     shingles.  A null text or one without words has no shingles and no links.  Rows that repeat a doc_id
-    stay rows of their own, in one group if their texts are linked.  Without a doc_id a row takes no part
-    in linking: component_id is null and it is kept.
+    stay rows of their own, told apart by text_hash; of these only copies of the kept text are kept.
+    Without a doc_id a row takes no part in linking: component_id is null and it is kept.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     prints = checkpointed(_fingerprints(texts, width, bands, rows))
-    classes = (
-        prints.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_a", "set_b")
-        .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"))
-    )
+    identity = ["n_shingles", "set_a", "set_b"]
+    classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy(*identity).agg(
+        F.min(F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash")).alias("first"), F.first("bands").alias("bands"))
+    # numbered in the order of their first documents, so that a component's smallest class has its smallest doc_id
+    order = ["first", *identity]
+    classes = checkpointed(classes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("class_id", F.monotonically_increasing_id()))
     hubs = checkpointed(_hubs(classes))
-    members = staged(hubs.select(F.col("member").alias("doc_id")).union(hubs.select("hub")).distinct(), "members")
-    sets = _sets(texts.join(members, "doc_id", "left_semi"), width)
-    # a repeated id keeps the set that its class was made from
-    named = classes.select(F.col("class_id").alias("doc_id"), "set_a", "set_b")
-    sets = checkpointed(sets.join(named, ["doc_id", "set_a", "set_b"]).groupBy("doc_id").agg(F.first("shingles").alias("shingles")))
+    members = hubs.select(F.col("member").alias("class_id")).union(hubs.select("hub")).distinct()
+    members = staged(classes.join(members, "class_id").select("class_id", F.col("first.doc_id").alias("doc_id"), "set_a", "set_b"), "members")
+    sets = _sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    sets = checkpointed(sets.join(members, ["doc_id", "set_a", "set_b"]).groupBy("class_id").agg(F.first("shingles").alias("shingles")))
     differences = checkpointed(_differences(hubs, sets, percent))
     links = differences.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
     # kept first, so that no task needs a Python worker for these and another for the components
     strays = checkpointed(_stray_links(differences, percent))
-    grouped = connected_components(links.union(strays))
-    named = classes.drop("bands").join(grouped, classes["class_id"] == grouped["node"], "left").select(
-        "n_shingles", "set_a", "set_b", F.coalesce("component", "class_id").alias("found"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
-    return prints.drop("bands").join(named, ["n_shingles", "set_a", "set_b"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    grouped = checkpointed(connected_components(links.union(strays)))
+    heads = classes.select(F.col("class_id").alias("component"), F.col("first").alias("head"))
+    heads = staged(heads.join(grouped.select("component").distinct(), "component"), "heads")
+    grouped = grouped.join(heads, "component").select(F.col("node").alias("class_id"), "head")
+    named = classes.join(grouped, "class_id", "left").select(*identity, F.coalesce("head", "first").alias("head"))
+    this = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash")
+    return prints.drop("bands").join(named, identity, "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("head.doc_id", "doc_id")).alias("component_id"),
+        (F.col("doc_id").isNull() | F.coalesce(this == F.col("head"), F.lit(True))).alias("kept"), "text_hash")
 
 
 def _identity(shingles: np.ndarray) -> tuple[int, int]:
@@ -86,11 +89,11 @@ def _fingerprints(texts: DataFrame, width: int, bands: int, rows: int) -> DataFr
                     found.append((0, doc or 0, 0, None))
             n, a, b, keys = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(n, pa.int64()), pa.array(a, pa.int64()),
+                [batch["doc_id"].cast(pa.int64()), batch["text_hash"], pa.array(n, pa.int64()), pa.array(a, pa.int64()),
                  pa.array(b, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands"])
 
-    return texts.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return texts.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def _hubs(classes: DataFrame) -> DataFrame:
@@ -126,8 +129,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _differences(hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Per (hub, member): sizes, the symmetric difference of the sets, and whether the two are linked."""
-    pairs = hubs.join(sets.select(F.col("doc_id").alias("member"), F.col("shingles").alias("own")), "member")
-    pairs = pairs.join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("centre")), "hub")
+    pairs = hubs.join(sets.select(F.col("class_id").alias("member"), F.col("shingles").alias("own")), "member")
+    pairs = pairs.join(sets.select(F.col("class_id").alias("hub"), F.col("shingles").alias("centre")), "hub")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,29 +155,40 @@ def linked(sizes: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
 
 def _stray_links(differences: DataFrame, percent: int) -> DataFrame:
     """Links of members that aren't linked to their hub, a spanning part of them for each block."""
-    groups = differences.groupBy("hub").agg(
-        F.count("*").alias("n"), F.sum(F.size("apart")).alias("elements"), F.count_if(~F.col("linked")).alias("strays"))
-    groups = groups.where("strays > 0 and n > 1").select("hub", F.ceil(
-        F.greatest(F.col("n") / BLOCK_ROWS, F.col("elements") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
-    dealt = differences.join(groups, "hub").withColumn("block", F.expr("cast(pmod(xxhash64(member), blocks) as int)"))
-    # each two blocks meet once; a row goes to every pairing of its own block
-    dealt = dealt.withColumn("other", F.explode(F.expr(
-        "case when blocks = 1 then array(0) else array_remove(sequence(0, blocks - 1), block) end")))
 
     def run(table: pa.Table) -> pa.Table:
         found = _links_within(
-            table["member"].to_numpy(), table["size"].to_numpy(), table["linked"].to_numpy(),
+            table["member"].to_numpy(), table["size"].to_numpy(), table["linked"].to_numpy(), table["asks"].to_numpy(),
             [x.values.to_numpy() for x in table["apart"]], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return dealt.select(
-        "hub", "member", "size", "apart", "linked", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    ).groupBy("hub", "low", "high").applyInArrow(run, "a long, b long")
+    return _dealt(differences).groupBy("hub", "block", "asking").applyInArrow(run, "a long, b long")
+
 
+def _dealt(differences: DataFrame) -> DataFrame:
+    """Deals a group's members to blocks and its strays to asking blocks; each two of these meet in one task.
 
-def _links_within(member: np.ndarray, size: np.ndarray, near: np.ndarray, apart: list[np.ndarray],
+    With few strays a member is sent once, and only the strays go to every block.
+    """
+    def blocks(rows: Column, elements: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, elements / BLOCK_ELEMENTS, F.lit(1))).cast("int")
+
+    stray, elements = ~F.col("linked"), F.size("apart")
+    groups = differences.groupBy("hub").agg(
+        F.count("*").alias("n"), blocks(F.count("*"), F.sum(elements)).alias("blocks"), F.count_if(stray).alias("strays"),
+        blocks(F.count_if(stray), F.sum(F.when(stray, elements).otherwise(0))).alias("stray_blocks"))
+    rows = differences.join(groups.where("strays > 0 and n > 1"), "hub")
+    own, every = "cast(pmod(xxhash64(member), {0}) as int)", "explode(sequence(0, {0} - 1))"
+    columns = ["hub", "member", "size", "apart", "linked"]
+    members = rows.select(*columns, F.lit(False).alias("asks"), F.expr(own.format("blocks")).alias("block"), F.expr(every.format("stray_blocks")).alias("asking"))
+    strays = rows.where(stray).select(
+        *columns, F.lit(True).alias("asks"), F.expr(every.format("blocks")).alias("block"), F.expr(own.format("stray_blocks")).alias("asking"))
+    return members.unionByName(strays)
+
+
+def _links_within(member: np.ndarray, size: np.ndarray, near: np.ndarray, asks: np.ndarray, apart: list[np.ndarray],
                   percent: int) -> list[tuple[int, int]]:
-    """Links that join what isn't joined yet, between strays and all members of a block."""
+    """Links that join what isn't joined yet, between the strays that ask and all rows of a task."""
     lengths = np.array([len(x) for x in apart], np.int64)
     elements = np.concatenate(apart)
     owners = np.repeat(np.arange(len(apart)), lengths)
@@ -182,7 +196,7 @@ def _links_within(member: np.ndarray, size: np.ndarray, near: np.ndarray, apart:
     elements, owners = elements[order], owners[order]
     label = np.where(near, -1, np.arange(len(apart)))  # those near the hub are joined already
     found = []
-    for x in np.flatnonzero(~near):
+    for x in np.flatnonzero(asks):
         low = np.searchsorted(elements, apart[x], "left")
         count = np.searchsorted(elements, apart[x], "right") - low
         at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())

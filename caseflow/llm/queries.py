@@ -26,7 +26,7 @@ URL_RULES = [
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of documents on four-word shingles."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, base, "documents"), width=4, percent=80)
+    return near_duplicates.near_duplicate_groups(read_table(spark, base, "documents"), width=4, percent=80).drop("text_hash")
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:

@@ -23,10 +23,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ASSIGN_VALUE = 12
 
-# name, an operator of assignment, then a quoted or bare value
-_PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]*+)["']?[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]++))""")
-_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*\Z")
+# a name, perhaps with its type, and an operator of assignment
+_TARGET = re.compile(
+    r"""(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]*+)["']?[\x20\t]*+(?::[\x20\t]*+[A-Za-z_][\w.<>\[\]|,?\x20]{0,60}+=|:=|=>|[:=])(?!=)[\x20\t]*+""", re.A)
+_STRING = re.compile(
+    r'''(?:[rbfuRBFU]{1,2}(?=["']))?(?:"""((?:[^"\\]|\\.|"(?!""))*+)"""|\'\'\'((?:[^'\\]|\\.|'(?!\'\'))*+)\'\'\'|"((?:[^"\\]|\\.)*+)"|'((?:[^'\\]|\\.)*+)')''')
+_JOIN = re.compile(r"[\x20\t]*+\+?[\x20\t]*+(?=[rbfuRBFU]{0,2}[\"'])")
+_BARE = re.compile(r"""[^\s"',;(){}\[\]]++""")
+# names, attributes and calls; a bare value of these is code, not a literal
+_CODE = re.compile(r"[A-Za-z_]+\d?(?:\.[A-Za-z_]+\d?)*\Z")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PLACEHOLDER = re.compile(r"\$\{|<[^>]*>|%\(|(?i:example|changeme|placeholder|your[_-])|^(.)\1*$")
 
@@ -81,24 +86,47 @@ def _assignment_lines(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _named_literals(text: str, lines: list[tuple[int, int]], threshold: float) -> list[tuple]:
-    held: dict[str, tuple[int, int]] = {}  # name: its literal's span
+    held: dict[str, tuple[int, int, str]] = {}  # name: where its literal stands, and its value
     best: dict[tuple[int, int], tuple[float, str]] = {}
-    for start, end in lines:
-        for m in _PAIR.finditer(text, start, end):
-            group = next(g for g in (2, 3, 4) if m[g] is not None)
-            span = m.span(group)
-            if group == 4 and _NAME.match(m[4]) and m[4] in held:
-                span = held[m[4]]
-            held[m[1]] = span
+    for at, end in lines:
+        while m := _TARGET.search(text, at, end):
+            literal, at = _literal(text, m.end(), end, held)
+            if literal is None:
+                held.pop(m[1], None)
+                continue
+            held[m[1]] = literal
             score = name_score(m[1])
-            if score >= threshold and score > best.get(span, (0.0, ""))[0] and looks_secret(text[slice(*span)]):
-                best[span] = (score, m[1])
+            if score >= threshold and score > best.get(literal[:2], (0.0, ""))[0] and looks_secret(literal[2]):
+                best[literal[:2]] = (score, m[1])
     return [("literal", *span, name, score) for span, (score, name) in best.items()]
 
 
+def _literal(text: str, at: int, end: int, held: dict) -> tuple[tuple[int, int, str] | None, int]:
+    """The literal that stands at a place or is held by the name there, if any; and where to read on.
+
+    Strings that are joined, by `+` or by standing side by side, are one literal from the first to the last.
+    """
+    parts = []
+    while m := _STRING.match(text, at, end):
+        parts.append((*m.span(m.lastindex), m[m.lastindex]))
+        at = m.end()
+        if join := _JOIN.match(text, at, end):
+            at = join.end()
+    if parts:
+        return (parts[0][0], parts[-1][1], re.sub(r"\\(.)", r"\1", "".join(p[2] for p in parts))), at
+    m = _BARE.match(text, at, end)
+    if not m:
+        return None, at
+    if m[0] in held:
+        return held[m[0]], m.end()
+    called = text[m.end() : m.end() + 1] in ("(", "[")
+    return (None if called or _CODE.match(m[0]) else (*m.span(), m[0])), m.end()
+
+
 def name_score(name: str) -> float:
     """The summed weight of a name's words (camelCase, snake_case or dotted), 1 at most."""
     words = [w.lower() for w in _WORDS.findall(name)]
+    words += [a + b for a, b in zip(words, words[1:])]  # api_key is an apikey
     return min(1.0, sum(SENSITIVE.get(w, 0.0) for w in words))
 
 

@@ -1,3 +1,5 @@
+import numpy as np
+
 from caseflow.llm import language_id, queries
 
 
@@ -10,6 +12,24 @@ def test_held_out_accuracy(spark, sf001):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_more_languages_than_fit_the_model(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    rows = [("en", "the cat"), ("en", "a dog"), ("de", "der Hund"), ("de", "die Katze"), ("fr", "le chat")]
+    assert language_id.train(spark.createDataFrame(rows, "lang string, text string")).languages == ["de", "en"]
+
+
+def test_a_batch_is_scored_like_its_texts():
+    model = language_id.Model(["a", "b"], np.log(np.random.default_rng(1).dirichlet(np.ones(language_id.BUCKETS), 2).T), np.log([0.3, 0.7]))
+    texts = [None if k % 7 == 0 else f"text {chr(97 + k % 26)} number {k}" * (k % 5) for k in range(150)]
+    for text, (language, share) in zip(texts, language_id.predict(model, texts)):
+        if not text:
+            assert (language, share) == ("und", 0.0)
+            continue
+        scores = language_id.trigram_counts(text) @ model.log_share + model.log_prior
+        assert language == model.languages[scores.argmax()]
+        assert abs(share - 1 / np.exp(scores - scores.max()).sum()) < 1e-9
+
+
 def test_odd_rows(spark, texts):
     model = language_id.train(spark.createDataFrame([("en", "the cat and the dog"), ("de", "der Hund und die Katze"), (None, "x"), ("fr", None)], "lang string, text string"))
     assert model.languages == ["de", "en"]

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caseflow.llm import near_duplicates, queries
 from caseflow.llm.components import connected_components
@@ -68,11 +69,27 @@ def test_copies_far_from_the_hub_are_linked_through_each_other(texts, monkeypatc
 def test_odd_rows(texts):
     rows = [(5, "one two"), (3, "ONE\ttwo"), (7, None), (8, ""), (9, " \n"), (4, "one two three four five six"), (None, "one two")]
     got = near_duplicates.near_duplicate_groups(texts(rows))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+    assert sorted(map(tuple, got.drop("text_hash").collect()), key=str) == sorted([
         (5, 1, 3, False), (3, 1, 3, True), (7, 0, 7, True), (8, 0, 8, True), (9, 0, 9, True), (4, 2, 4, True), (None, 1, None, True)], key=str)
     assert near_duplicates.near_duplicate_groups(texts([])).count() == 0
 
 
+def test_a_repeated_id_may_have_texts_of_several_groups(texts):
+    rows = [(5, "first text here now ok"), (5, "second text over there ok"), (3, "second text over there ok"), (5, "first text here now ok")]
+    got = near_duplicates.near_duplicate_groups(texts(rows)).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, got)) == [(3, 3, True), (5, 3, False), (5, 5, True), (5, 5, True)]
+
+
+def test_only_strays_go_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)
+    members = spark.range(1001).selectExpr("-1L hub", "id member", "9L size", "array(id) apart", "id <> 7 linked")
+    dealt = near_duplicates._dealt(members)
+    assert dealt.count() == 1001 + 51 and dealt.where("not linked and asks").select("block").distinct().count() == 51
+    strays = near_duplicates._dealt(members.withColumn("linked", F.lit(False)))
+    meetings = strays.where("not asks").alias("a").join(strays.where("asks").alias("b"), ["block", "asking"])
+    assert meetings.select("a.member", "b.member").distinct().count() == 1001 ** 2
+
+
 def test_words_of_long_texts_are_hashed_alike():
     short = word_hashes("alpha beta gamma")
     long = word_hashes("alpha beta gamma " * 20000)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from caseflow.llm import near_duplicates, queries
 from caseflow.llm.bpe import Vocabulary
@@ -24,6 +26,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd):
     assert all(vocabulary.decode([*r["token_ids"]]).decode() == masked[d]["text"] for d, r in tokens.items())
 
 
+def test_a_repeated_id_loses_only_its_copy(spark, odd):
+    rows = [(5, "first text here now ok"), (5, "second text over there ok"), (3, "second text over there ok")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.lit("x"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, odd).collect()
+    assert sorted((r["doc_id"], r["text"][:5]) for r in kept) == [(3, "secon"), (5, "first")]
+
+
 def test_odd_rows_pass_every_stage(spark, scratch):
     rows = [(1, "some words here", None, None, None), (1, "some words here", None, None, None), (None, "more words", "en", "s", 1), (2, None, None, None, None), (3, "", "en", "", 0), (4, "12", "en", "", 0)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"

@@ -40,6 +40,25 @@ def test_constants_carry_literals_to_sensitive_names():
     assert not secrets.scan("password = changeme_now\nsecret = ${VAULT}\ntoken = aaaaaaaaaa", 2.0)[1:]
 
 
+def literals(text):
+    return [text[a:b] for kind, a, b, *_ in secrets.scan(text, 0.7) if kind == "literal"]
+
+
+def test_declarations_escapes_and_joined_strings():
+    value = "qW8#kd92!mZx"
+    for text in (f'password: str = "{value}"', f"const authToken: string = '{value}';", f'String dbPassword = "{value}";', f'secret = """{value}"""',
+                 f'{{"password": "{value}"}}', f"password := b'{value}'", "api_key=qW8kd92mZx0", 'port: int = 80\npassword = r"' + value + '"'):
+        assert literals(text) == [value if value in text else "qW8kd92mZx0"], text
+    assert literals(r'password = "qW8\"kd92!mZx" # x') == [r'qW8\"kd92!mZx']
+    assert literals('password = "qW8#k" + "d92!mZx"') == ['qW8#k" + "d92!mZx']
+
+
+def test_code_is_no_literal():
+    for value in ("config.a_long_name", "get_password_from_vault()", "settings.vault.key1", "environ['PASSWORD_2']", "other_name_here"):
+        assert literals(f"password = {value}") == [], value
+    assert literals('password == "qW8#kd92!mZx"') == []
+
+
 def test_odd_rows(texts):
     got = secrets.find_secrets(texts([(1, None), (2, ""), (None, f"x {KEY}"), (3, "a:" * 200_000)]))
     assert {r["doc_id"]: len(r["spans"]) for r in got.collect()} == {1: 0, 2: 0, None: 1, 3: 0}
