@@ -15,21 +15,28 @@ from caseflow.llm.staging import staged
 from caseflow.sources.tables import read_table
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that the documents don't use."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter, which are in no language, and fills in a missing lang."""
     model = language_id.train(docs.where(~language_id.held_out()))
-    found = docs.withColumn("_found", language_id.predictor(spark, model)("text")["lang_pred"])
-    known = found.where(F.col("_found") != language_id.UNKNOWN) if model.languages else found.where(F.col("text").rlike(r"\p{L}"))
-    lang = F.coalesce("lang", F.nullif("_found", F.lit(language_id.UNKNOWN)))
+    name = free_name(docs)
+    found = docs.withColumn(name, language_id.predictor(spark, model)("text")["lang_pred"])
+    known = found.where(F.col(name) != language_id.UNKNOWN) if model.languages else found.where(F.col("text").rlike(r"\p{L}"))
+    lang = F.coalesce("lang", F.nullif(F.col(name), F.lit(language_id.UNKNOWN)))
     return known.withColumn("lang", lang).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate documents, keeps the one with the smallest doc_id, and one of rows that repeat it."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    copies = staged(groups.where("not kept").select("doc_id").distinct(), "copies")
+    copies = staged(groups.where("not kept").select("doc_id", "text_hash").distinct(), "copies")
     repeated = staged(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(copies, "doc_id", "left_anti")
+    # a repeated doc_id may have texts of several groups
+    kept = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
     once = kept.join(repeated, "doc_id", "left_anti")
     return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
@@ -42,8 +49,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind and counts their characters anew."""
-    text = pii.redacted(F.col("text"), F.col("_spans"))
-    masked = pii.with_pii(docs, "_spans").withColumn("text", text)
+    name = free_name(docs)
+    text = pii.redacted(F.col("text"), F.col(name))
+    masked = pii.with_pii(docs, name).withColumn("text", text)
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
