@@ -166,9 +166,9 @@ def _stray_links(differences: DataFrame, percent: int) -> DataFrame:
 
 
 def _dealt(differences: DataFrame) -> DataFrame:
-    """Deals a group's members to blocks and its strays to asking blocks; each two of these meet in one task.
+    """Deals a group's rows to tasks in which every stray meets every member, in the way that sends fewer rows.
 
-    With few strays a member is sent once, and only the strays go to every block.
+    Either each two blocks of the group meet, or the strays alone go to every block.
     """
     def blocks(rows: Column, elements: Column) -> Column:
         return F.ceil(F.greatest(rows / BLOCK_ROWS, elements / BLOCK_ELEMENTS, F.lit(1))).cast("int")
@@ -177,13 +177,16 @@ def _dealt(differences: DataFrame) -> DataFrame:
     groups = differences.groupBy("hub").agg(
         F.count("*").alias("n"), blocks(F.count("*"), F.sum(elements)).alias("blocks"), F.count_if(stray).alias("strays"),
         blocks(F.count_if(stray), F.sum(F.when(stray, elements).otherwise(0))).alias("stray_blocks"))
-    rows = differences.join(groups.where("strays > 0 and n > 1"), "hub")
-    own, every = "cast(pmod(xxhash64(member), {0}) as int)", "explode(sequence(0, {0} - 1))"
-    columns = ["hub", "member", "size", "apart", "linked"]
-    members = rows.select(*columns, F.lit(False).alias("asks"), F.expr(own.format("blocks")).alias("block"), F.expr(every.format("stray_blocks")).alias("asking"))
-    strays = rows.where(stray).select(
-        *columns, F.lit(True).alias("asks"), F.expr(every.format("blocks")).alias("block"), F.expr(own.format("stray_blocks")).alias("asking"))
-    return members.unionByName(strays)
+    groups = groups.where("strays > 0 and n > 1").withColumn("paired", F.expr("n * (blocks - 1) <= n * stray_blocks + strays * blocks"))
+    own = "cast(pmod(xxhash64(member), {0}) as int)"
+    rows = differences.join(groups, "hub").withColumn("own", F.expr(own.format("blocks")))
+    # (asks, block, asking) of each task that a row goes to
+    pairs = F.expr("""transform(if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own)),
+        other -> struct(not linked as asks, least(own, other) as block, greatest(own, other) as asking))""")
+    member = F.expr("transform(sequence(0, stray_blocks - 1), k -> struct(false as asks, own as block, k as asking))")
+    asking = F.expr(f"transform(sequence(0, blocks - 1), k -> struct(true as asks, k as block, {own.format('stray_blocks')} as asking))")
+    tasks = F.when(F.col("paired"), pairs).when(stray, F.concat(member, asking)).otherwise(member)
+    return rows.select("hub", "member", "size", "apart", "linked", F.inline(tasks))
 
 
 def _links_within(member: np.ndarray, size: np.ndarray, near: np.ndarray, asks: np.ndarray, apart: list[np.ndarray],

@@ -86,7 +86,8 @@ def test_only_strays_go_to_every_block(spark, monkeypatch):
     dealt = near_duplicates._dealt(members)
     assert dealt.count() == 1001 + 51 and dealt.where("not linked and asks").select("block").distinct().count() == 51
     strays = near_duplicates._dealt(members.withColumn("linked", F.lit(False)))
-    meetings = strays.where("not asks").alias("a").join(strays.where("asks").alias("b"), ["block", "asking"])
+    assert strays.count() == 1001 * 50  # each two blocks meet
+    meetings = strays.alias("a").join(strays.where("asks").alias("b"), ["block", "asking"])
     assert meetings.select("a.member", "b.member").distinct().count() == 1001 ** 2
 
 
