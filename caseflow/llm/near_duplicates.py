@@ -52,7 +52,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     hubs = checkpointed(_hubs(classes))
     members = hubs.select(F.col("member").alias("class_id")).union(hubs.select("hub")).distinct()
     members = staged(classes.join(members, "class_id").select("class_id", F.col("first.doc_id").alias("doc_id"), "set_a", "set_b"), "members")
-    sets = _sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width)
+    # their ids alone are small enough to broadcast for longer, which spares shuffling the texts
+    ids = staged(members.select("doc_id").distinct(), "member-ids")
+    sets = _sets(texts.join(ids, "doc_id", "left_semi"), width)
     sets = checkpointed(sets.join(members, ["doc_id", "set_a", "set_b"]).groupBy("class_id").agg(F.first("shingles").alias("shingles")))
     differences = checkpointed(_differences(hubs, sets, percent))
     links = differences.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
