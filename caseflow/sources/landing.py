@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def read_landing_dir(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """One row per file under ``root``: ``file_path`` (starting at root's own folder
     name, e.g. ``landing/<node>/<kind>/<name>``), ``modified_time`` and ``body``
-    (whole text).  Works as a batch read or as a file stream."""
-    reader = spark.readStream if streaming else spark.read
+    (whole text).  Works as a batch read or as a file stream; the stream also takes
+    files whose modification time is long past when they arrive."""
+    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
     df = reader.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
     name = root.rstrip("/").rsplit("/", 1)[-1]
     return df.select(

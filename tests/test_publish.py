@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import messages as M
 from caseflow.plans import landing
-from caseflow.sinks.topics import kafka_key, publish_to_files
+from caseflow.sinks.topics import kafka_key
+from caseflow.sources.landing import read_landing_dir
 from caseflow.sources.topics import TopicSource, read_topic
 from caseflow.sources.tables import read_table
-from caseflow.streaming import jobs
+from caseflow.streaming.landing import start_landing_files
 
 
 def _write_landing(spark, base, root):
@@ -26,16 +27,11 @@ def _write_landing(spark, base, root):
 def test_streamed_files_reach_the_topic_and_decode(spark, sf0001, scratch):
     n = _write_landing(spark, sf0001, scratch)
     assert n > 0
-    topic_dir, state, quarantine = (os.path.join(scratch, x) for x in ("topic", "state", "quarantine"))
-
-    def sink(df):
-        publish_to_files(df, topic_dir, "support-case-events")
-
-    q = jobs.start_files_to_topic(spark, os.path.join(scratch, "landing"), "case", sink, state, quarantine,
-                                  os.path.join(scratch, "ck"), {"availableNow": True})
-    q.awaitTermination()
-    got = read_topic(spark, TopicSource("files", topic_dir), "support-case-events")
-    want = landing.files_to_case_topic(spark, sf0001, mark=0)
+    out = os.path.join(scratch, "out")
+    files = read_landing_dir(spark, os.path.join(scratch, "landing"), streaming=True)
+    start_landing_files(files, out, os.path.join(scratch, "ck"), {"availableNow": True}).awaitTermination()
+    got = read_topic(spark, TopicSource("files", f"{out}/messages"), "support-case-events")
+    want = landing.files_to_case_topic(spark, sf0001, mark=-1)
     assert got.count() == want.count()
     pairs = sorted((r["msg_key"], r["msg_value"]) for r in got.collect())
     assert [k for k, _ in pairs] == list(range(len(pairs)))
