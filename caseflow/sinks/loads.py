@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.sinks import tables as sink
@@ -51,20 +51,14 @@ class Warehouse:
 
     def replace(self, tables: dict[str, DataFrame], partition_by: str | None = None) -> None:
         """Replaces tables with rows that don't depend on them."""
-        notes = []
-        for table, rows in tables.items():
-            rows, count = counted(rows)
-            sink.replace_table(rows, self.path(table), self.fmt, partition_by)
-            notes.append((table, LOADED, None, count()))
-        self.note(*notes)
+        self.note(*[(table, LOADED, None, sink.replace_table(rows, self.path(table), self.fmt, partition_by)) for table, rows in tables.items()])
 
     def replace_partitions(self, table: str, partition_by: str, old: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replaces the partitions that the rows ``old`` of the table fill by what ``merge`` makes of these rows."""
         path = self.path(f"stage/{table}-{uuid.uuid4().hex}")
-        old, count_old = counted(old)
-        new, count_new = counted(merge(old))
+        new, count_new = sink.counted(merge(old))
         new.write.format(self.fmt).save(path)
-        self.note((table, STAGED, path, self.last(table)["row_count"] - count_old() + count_new()))
+        self.note((table, STAGED, path, self.last(table)["row_count"] - old.count() + count_new()))
         self.finish(table, new.schema, partition_by)
 
     def finish(self, table: str, schema, partition_by: str) -> None:
@@ -74,9 +68,3 @@ class Warehouse:
             staged = self.spark.read.schema(schema).format(self.fmt).load(last["path"])
             sink.overwrite_partitions(staged, self.path(table), partition_by, self.fmt)
             self.note((table, LOADED, None, last["row_count"]))
-
-
-def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The rows, and a function that tells how many the next action saw."""
-    seen = Observation()
-    return rows.observe(seen, F.count(F.lit(1)).alias("n")), lambda: seen.get["n"]

@@ -106,3 +106,15 @@ def test_rows_are_counted_from_footers(spark, scratch):
         nightly.count_from_footers = keep
     assert "PushedAggregation: [COUNT(*)]" in plans[0]
     assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+
+
+def test_dates_new_to_the_table_and_empty_loads_are_counted(spark, scratch):
+    """Live events may be of dates without history; then no old row comes out of the shuffle before the merge."""
+    history = daily.case_daily_from_history(cases(spark, HISTORY[:2]))
+    live = daily.case_daily_from_store(cases(spark, [("C5", "Open", "2024-04-01 08:00:00", None)]))
+    history.write.parquet(f"{scratch}/history")
+    tables = Warehouse(spark, f"{scratch}/wh")
+    with sink.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nightly.load_daily(tables, "case_daily", live, spark.read.parquet(f"{scratch}/history"))
+        tables.replace({"empty": spark.read.parquet(f"{scratch}/history").where("case_no = 'none'")}, "create_date")
+    assert {r[0]: r[1] for r in nightly.loaded_counts(tables).collect()} == {"case_daily": 3, "empty": 0}
