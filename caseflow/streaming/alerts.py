@@ -1,7 +1,8 @@
 """Alerts on cases that pass their priority's service-level hours without being closed.
 
-Every case keeps its deadlines in the stream's state, with a timer on the next one.  The topic's time, the latest
+The stream's state keeps the deadlines of every case, with a timer on the next one.  The topic's time, the latest
 publish time of any of its messages, fires the timer, so an alert needs no further message of its case.
+Cases share state in groups: a call into Python costs about a millisecond, which is too much for each of millions of cases.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from caseflow.operators.messages import decode_cases
 LATENESS_DAYS = 3650
 _LATENESS_MS = LATENESS_DAYS * 86_400_000
 
+# Groups that the cases are dealt to.  A checkpoint holds for one number only.
+_GROUPS = 1024
+
 _CHANGES = "case_no string, priority_key string, opened bigint, due bigint, closed bigint, overdue boolean, version bigint"
 
 
@@ -34,30 +38,37 @@ def _levels(category: DataFrame, priority: DataFrame) -> DataFrame:
 
 
 def _judge(key, chunks, state):
-    """Takes in a case's messages, or a timer's call without any, and tells what changed about its alerts."""
-    case = json.loads(state.get[0]) if state.exists else {"closed": None, "opened": {}, "told": {}, "version": 0}
+    """Takes in the messages of a group of cases, or a timer's call without any, and tells what changed about their alerts."""
+    kept = json.loads(state.get[0]) if state.exists else {"version": 0, "cases": {}}
+    cases, version = kept["cases"], kept["version"] + 1
     for rows in chunks:
-        times = [int(t) for t in (rows["closed"].min(), case["closed"]) if not pd.isna(t)]
-        case["closed"] = min(times, default=None)
-        first = rows.dropna(subset=["priority_key", "opened", "due"]).groupby("priority_key")[["opened", "due"]].min()
-        for level, opened, due in first.itertuples():
-            case["opened"][level] = min([int(opened), int(due)], case["opened"].get(level, [int(opened), int(due)]))
-    closed, overdue = case["closed"], {}
-    for level, (opened, due) in sorted(case["opened"].items(), key=lambda kept: kept[1][1]):
-        if closed is not None and closed <= due:
-            continue
-        timer = due // 1000 - _LATENESS_MS
-        if timer >= state.getCurrentWatermarkMs():  # neither this nor any later deadline has passed
-            state.setTimeoutTimestamp(max(timer, 1))
-            break
-        overdue[level] = [opened, due, closed]
-    changed = [level for level in {**overdue, **case["told"]} if overdue.get(level) != case["told"].get(level)]
-    case["told"], case["version"] = overdue, case["version"] + 1
-    state.update((json.dumps(case),))
-    if changed:
-        rows = [(*key, level, *overdue.get(level, [None] * 3), level in overdue, case["version"]) for level in changed]
+        for case, level, opened, due, closed in zip(*(rows[name] for name in ("case_no", "priority_key", "opened", "due", "closed"))):
+            held = cases.setdefault(case, {"closed": None, "opened": {}, "told": {}})
+            if not pd.isna(closed):
+                held["closed"] = int(closed) if held["closed"] is None else min(int(closed), held["closed"])
+            if not (pd.isna(level) or pd.isna(opened) or pd.isna(due)):
+                held["opened"][level] = min([int(opened), int(due)], held["opened"].get(level, [int(opened), int(due)]))
+    now, timers, changes = state.getCurrentWatermarkMs(), [], []
+    for case, held in cases.items():
+        closed, told, overdue = held["closed"], held["told"], {}
+        for level, (opened, due) in held["opened"].items():
+            if closed is not None and closed <= due:
+                continue
+            timer = due // 1000 - _LATENESS_MS
+            if timer >= now:  # this deadline hasn't passed
+                timers.append(timer)
+            else:
+                overdue[level] = [opened, due, closed]
+        if overdue != told:
+            changes += [(case, level, *overdue.get(level, [None] * 3), level in overdue, version)
+                        for level in {**overdue, **told} if overdue.get(level) != told.get(level)]
+            held["told"] = overdue
+    if timers:
+        state.setTimeoutTimestamp(max(min(timers), 1))
+    state.update((json.dumps({"version": version, "cases": cases}),))
+    if changes:
         names = [field.split()[0] for field in _CHANGES.split(", ")]
-        yield pd.DataFrame(rows, columns=names).astype({name: "Int64" for name in ("opened", "due", "closed")})
+        yield pd.DataFrame(changes, columns=names).astype({name: "Int64" for name in ("opened", "due", "closed")})
 
 
 def start_sla_alerts(messages: DataFrame, category: DataFrame, priority: DataFrame, out_path: str, checkpoint: str,
@@ -83,7 +94,8 @@ def start_sla_alerts(messages: DataFrame, category: DataFrame, priority: DataFra
         epoch_micros_utc(parse_timestamp("last_modified_timestamp")).alias("modified"), F.explode_outer("levels").alias("level"))
     held = held.select("case_no", "clock", "level.priority_key", "opened", (F.col("opened") + F.col("level.hours") * MICROS_PER_HOUR).alias("due"),
                        F.when(F.col("status") == "Closed", F.col("modified")).alias("closed"))
-    changes = held.groupBy("case_no").applyInPandasWithState(_judge, _CHANGES, "kept string", "append", GroupStateTimeout.EventTimeTimeout)
+    held = held.withColumn("case_group", F.pmod(F.xxhash64("case_no"), F.lit(_GROUPS)))
+    changes = held.groupBy("case_group").applyInPandasWithState(_judge, _CHANGES, "kept string", "append", GroupStateTimeout.EventTimeTimeout)
     return (changes.writeStream.queryName("sla_alerts").outputMode("append").format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "20 seconds"})).start())
 
