@@ -1,11 +1,13 @@
 """Strict and lenient JSON handling against Python's own JSON reader."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from caseflow.functions import json_codec as J
-from caseflow.schemas import CASE_FIELDS, CASE_MESSAGE_ORDER, SURVEY_MESSAGE_ORDER
+from caseflow.plans.messages import message_field_inventory
+from caseflow.schemas import CASE_FIELDS, CASE_MESSAGE_ORDER, MESSAGE_SCHEMA, SURVEY_MESSAGE_ORDER
 
 # Message bodies below are made up for the tests.
 CASE_VALUES = [
@@ -138,3 +140,12 @@ def test_encode_then_decode_round_trip(spark, sf0001):
     back = cases.select(J.decode_case_lenient(J.encode_case()).alias("e")).select("e.*")
     assert back.select(*CASE_FIELDS).exceptAll(cases.select(*CASE_FIELDS)).count() == 0
     assert cases.select(*CASE_FIELDS).exceptAll(back.select(*CASE_FIELDS)).count() == 0
+
+
+def test_field_inventory_parses_each_message_once(spark, tmp_path):
+    # a made-up message
+    row = ("support-case-events", 0, 0, 0, '{"status":"Open","case_no":null}', dt.datetime(2024, 3, 1))
+    spark.createDataFrame([row], MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/event_message.parquet")
+    found = message_field_inventory(spark, str(tmp_path))
+    assert {(r["field"], r["json_type"], r["messages"]) for r in found.collect()} == {("status", "string", 1), ("case_no", "null", 1)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
