@@ -57,12 +57,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def whole_units_between(start: Column, end: Column, micros_per_unit: int) -> Column:
     """Whole units from start to end, truncated toward zero (negative when end precedes start)."""
-    return _truncating_div(micros_between(start, end), micros_per_unit)
-
-
-def _truncating_div(d: Column, n: int) -> Column:
-    q = F.floor(F.abs(d) / F.lit(n)).cast("long")
-    return F.when(d < 0, -q).otherwise(q)
+    return F.call_function("div", micros_between(start, end), F.lit(micros_per_unit))
 
 
 def hours_between(start_text, end_text) -> Column:
@@ -73,11 +68,9 @@ def hours_between(start_text, end_text) -> Column:
 def epoch_micros_utc(ntz: Column) -> Column:
     """Epoch microseconds of a wall-clock timestamp_ntz read as UTC.
 
-    Built from the calendar day and the time of day, both read straight off the
-    wall-clock value: Spark's timestamp_diff passes through the session time zone
-    even for timestamp_ntz, which shifts times that fall in a daylight-saving gap.
+    The difference of two wall-clock values has no zone, whereas Spark's timestamp_diff passes
+    through the session time zone even for timestamp_ntz, which shifts times that fall in a
+    daylight-saving gap.  ``ntz`` is named only once, as Spark parses its text again for every mention.
     """
-    days = F.unix_date(ntz.cast("date")).cast("long")
-    seconds = F.date_part(F.lit("SECOND"), ntz)  # seconds with their fraction
-    clock = (F.hour(ntz) * 3600 + F.minute(ntz) * 60).cast("long") * MICROS_PER_SECOND
-    return days * (86_400 * MICROS_PER_SECOND) + clock + (seconds * MICROS_PER_SECOND).cast("long")
+    since = ntz - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")

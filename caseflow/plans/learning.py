@@ -62,7 +62,9 @@ def run_referral_model(spark: SparkSession, base_dir: str, model_path: str) -> d
 
 def hours_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = support_mart(spark, base_dir).where(F.col("hours_to_close").isNotNull() & (F.col("hours_to_close") >= 0))
-    return prepare(mart, HOURS_FEATURES).withColumn("label", F.col("hours_to_close").cast("double"))
+    # the model's columns alone: the mart's others cost most of its time, and would be kept in memory for the training
+    return prepare(mart.select("case_no", "hours_to_close", *HOURS_FEATURES.columns), HOURS_FEATURES).withColumn(
+        "label", F.col("hours_to_close").cast("double"))
 
 
 def train_hours_model(train: DataFrame):

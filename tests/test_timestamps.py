@@ -60,3 +60,10 @@ def test_epoch_micros_read_as_utc(spark):
     row = spark.createDataFrame([("1970-01-02 00:00:01.25",)], "t string").select(
         T.epoch_micros_utc(T.parse_timestamp(F.col("t"))).alias("e")).collect()[0]
     assert row["e"] == 86_401_250_000
+
+
+def test_hours_between_parses_each_time_once(spark):
+    df = spark.createDataFrame([("2024-03-02 08:00:00", "2024-03-01 06:30:00.5"), ("1969-12-31T23:00:00", "1970-01-01 02:59:59")], "a string, b string")
+    hours = df.select(T.hours_between("a", "b").alias("h"))
+    assert [r["h"] for r in hours.collect()] == [-25, 3]
+    assert hours._jdf.queryExecution().analyzed().toString().count("regexp_replace") == 2
