@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import messages as M
 from caseflow.plans import landing
+from caseflow.schemas import CASE_TOPIC, MESSAGE_SCHEMA
 from caseflow.sinks.topics import kafka_key
 from caseflow.sources.landing import read_landing_dir
 from caseflow.sources.topics import TopicSource, read_topic
@@ -48,3 +49,11 @@ def test_kafka_keys_are_big_endian(spark):
     back = spark.createDataFrame([(bytearray(b),) for b in got], "key binary").select(
         F.conv(F.hex("key"), 16, 10).cast("long").alias("k"))
     assert [r["k"] for r in back.collect()] == [1, 256, 2 ** 40]
+
+
+def test_accepted_messages_are_parsed_once(spark):
+    # a made-up message
+    row = (CASE_TOPIC, 0, 0, 0, '{"status":"Open","case_no":"1"}', None)
+    accepted, rejected = M.case_store_rows(spark.createDataFrame([row], MESSAGE_SCHEMA))
+    assert accepted.first()["case_no"] == "1" and rejected.count() == 0
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
