@@ -33,6 +33,28 @@ def test_a_repeated_id_loses_only_its_copy(spark, odd):
     assert sorted((r["doc_id"], r["text"][:5]) for r in kept) == [(3, "secon"), (5, "first")]
 
 
+def test_texts_are_looked_up_without_shuffling_them(spark, scratch, monkeypatch):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [*((n, f"{text} {n}") for n in range(10)), (None, text), *((n, f"{n} alone {n} with {n} words") for n in range(10, 40))]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    place = F.spark_partition_id()  # one for all rows of the file until they are shuffled
+    looked_up, sets = [], near_duplicates._sets
+    monkeypatch.setattr(near_duplicates, "_sets", lambda texts, width: looked_up.extend(texts.select("doc_id", place).collect()) or sets(texts, width))
+    # as if there were too many ids to broadcast and too many texts for one task
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).select("doc_id", place).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {doc for doc, _ in looked_up} == set(range(10)) and len({at for _, at in looked_up}) == 1
+    assert {doc for doc, _ in kept} == {None, 0, *range(10, 40)} and len({at for doc, at in kept if doc != 0}) == 1
+
+
 def test_odd_rows_pass_every_stage(spark, scratch):
     rows = [(1, "some words here", None, None, None), (1, "some words here", None, None, None), (None, "more words", "en", "s", 1), (2, None, None, None, None), (3, "", "en", "", 0), (4, "12", "en", "", 0)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
